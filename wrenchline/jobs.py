@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchline.plans import invoices, reports, retrieval
+from wrenchline.plans import invoices, reports, retrieval, validation
 from wrenchline.session import new_work_dir
 from wrenchline.sources.tables import read_tables
 
@@ -112,3 +112,65 @@ def warrantied_repairs(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_warrantied_repairs(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_warrantied_repairs(read_tables(spark, root))
+
+
+# -- validation ----------------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_primary_keys(read_tables(spark, root))
+
+
+def check_unique_emails(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_unique_emails(read_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_foreign_keys(read_tables(spark, root))
+
+
+def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_required_fields(read_tables(spark, root))
+
+
+def validate_employees(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_employees(read_tables(spark, root))
+
+
+def validate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_customers(read_tables(spark, root))
+
+
+def validate_cars(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_cars(read_tables(spark, root))
+
+
+def validate_parts(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_parts(read_tables(spark, root))
+
+
+def validate_service_centers(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_service_centers(read_tables(spark, root))
+
+
+def validate_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_catalogue(read_tables(spark, root))
+
+
+def validate_center_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_center_inventory(read_tables(spark, root))
+
+
+def validate_visits(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_visits(read_tables(spark, root))
+
+
+def validate_warranties(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_warranties(read_tables(spark, root))
+
+
+def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_orders(read_tables(spark, root))
+
+
+def audit_tables(spark: SparkSession, root: str) -> DataFrame:
+    return validation.audit_tables(read_tables(spark, root))
