@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchline.plans import invoices, reports, retrieval, validation
+from wrenchline.plans import analytics, approx, identity, invoices, reports, retrieval, validation
 from wrenchline.session import new_work_dir
 from wrenchline.sources.tables import read_tables
 
@@ -174,3 +174,69 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_tables(spark: SparkSession, root: str) -> DataFrame:
     return validation.audit_tables(read_tables(spark, root))
+
+
+# -- analytics -----------------------------------------------------------------
+
+def maintenance_due(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.maintenance_due(read_tables(spark, root))
+
+
+def repeat_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_repairs(read_tables(spark, root))
+
+
+def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.reorder_suggestions(read_tables(spark, root))
+
+
+def supplier_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.supplier_delivery_delays(read_tables(spark, root))
+
+
+def part_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.part_demand_by_month(read_tables(spark, root))
+
+
+def forecast_part_demand(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_part_demand(read_tables(spark, root))
+
+
+def warranties_expiring_soon(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.warranties_expiring_soon(read_tables(spark, root))
+
+
+def mechanic_hours_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.mechanic_hours_rollup(read_tables(spark, root))
+
+
+def center_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.center_monthly_kpis(read_tables(spark, root))
+
+
+def customer_lifetime_spend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_lifetime_spend(read_tables(spark, root))
+
+
+def service_interval_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.service_interval_stats(read_tables(spark, root))
+
+
+def approx_distinct_cars_per_center_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_cars_per_center_month(read_tables(spark, root))
+
+
+def approx_visit_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_visit_hours_quantiles(read_tables(spark, root))
+
+
+def approx_frequent_parts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_frequent_parts(read_tables(spark, root))
+
+
+def resolve_mechanic_names(spark: SparkSession, root: str) -> DataFrame:
+    return identity.resolve_mechanic_names(read_tables(spark, root))
+
+
+def customer_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_duplicate_groups(read_tables(spark, root))

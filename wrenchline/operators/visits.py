@@ -55,3 +55,10 @@ def rank_first(df: DataFrame, partition: list[str], order: list) -> DataFrame:
     """Rows ranked first within each partition (ties kept)."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("__r", F.rank().over(w)).where("__r = 1").drop("__r")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
+    return (df.withColumn("__one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one", "inner")
+            .drop("__one"))
