@@ -45,12 +45,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is not None, str(x)) for x in t)
+
+
+def _row(values) -> tuple:
+    """Normalised row; parallel list columns are compared as a multiset of aligned tuples."""
+    row = [_norm(x) for x in values]
+    lists = [i for i, x in enumerate(row) if isinstance(x, tuple)]
+    if len(lists) >= 2 and len({len(row[i]) for i in lists}) == 1:
+        zipped = tuple(sorted(zip(*[row[i] for i in lists]), key=_sort_key))
+        row = [x for i, x in enumerate(row) if i not in lists] + [zipped]
+    return tuple(row)
+
+
 def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return Counter(_row(r) for r in df.collect())
 
 
 def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall())
+    return Counter(_row(r) for r in con.sql(sql).fetchall())
 
 
 def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:

@@ -12,6 +12,8 @@ WORD = "[A-Za-z0-9_]"
 
 # Location ids: S or D then four digits.
 LOCATION = r"[SD]\d{4}"
+# Distributor ids: D then four digits.
+DISTRIBUTOR = r"D\d{4}"
 # Service center telephone: digit, any char, 3 digits, any char, 3 digits, any char, 4 digits.
 CENTER_PHONE = r"\d.\d{3}.\d{3}.\d{4}"
 # Employee id: nine digits.

@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wrenchline.plans import analytics, approx, identity, invoices, reports, retrieval, validation
 from wrenchline.session import new_work_dir
-from wrenchline.sources.tables import read_tables
+from wrenchline.sources import snapshot
+from wrenchline.sources.tables import read_tables, table_path
+from wrenchline.streaming import ingest
+from wrenchline.streaming import visits as visit_streams
+
+
+def feed_path(root: str, table: str) -> str:
+    """A file-source path for one table: the table folder, or a one-file glob.
+
+    Structured Streaming's file source lists a folder or a glob; a single
+    Parquet file is addressed as a glob that matches only itself.
+    """
+    path = table_path(root, table)
+    return path[:-9] + "[" + path[-9] + "]" + path[-8:]
 
 
 # -- lines, prices and invoices ------------------------------------------------
@@ -240,3 +253,79 @@ def resolve_mechanic_names(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.customer_duplicate_groups(read_tables(spark, root))
+
+
+
+def write_new_version(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+    """Write ``df`` into a fresh folder (never over a table being read) and read it back."""
+    target = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def refresh_car_state(spark: SparkSession, root: str) -> DataFrame:
+    """Cars with their stored latest visit refreshed, written as a new table version."""
+    return write_new_version(analytics.refresh_car_state(read_tables(spark, root)), spark,
+                             "cars")
+
+
+# -- snapshots -----------------------------------------------------------------
+
+def load_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return snapshot.load_snapshot(spark, root, target or new_work_dir(spark, "snapshot"))
+
+
+# -- streams and feeds -----------------------------------------------------------
+
+def _visit_job(spark: SparkSession, purpose: str) -> visit_streams.VisitJob:
+    return visit_streams.VisitJob(spark, new_work_dir(spark, purpose))
+
+
+def stream_daily_center_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.stream_daily_center_visits(
+        _visit_job(spark, "stream_daily_center_visits"), feed_path(root, "service_history"))
+
+
+def daily_visits_with_lateness_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.daily_visits_with_lateness_cutoff(
+        _visit_job(spark, "daily_visits_with_lateness_cutoff"),
+        feed_path(root, "service_history"))
+
+
+def stream_car_state(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.stream_car_state(
+        _visit_job(spark, "stream_car_state"), feed_path(root, "service_history"),
+        read_tables(spark, root)["cars"])
+
+
+def stream_center_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.stream_center_revenue(
+        _visit_job(spark, "stream_center_revenue"), feed_path(root, "service_history"),
+        read_tables(spark, root))
+
+
+def stream_weekly_mechanic_hours(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.stream_weekly_mechanic_hours(
+        _visit_job(spark, "stream_weekly_mechanic_hours"), feed_path(root, "service_history"),
+        read_tables(spark, root))
+
+
+def incremental_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return visit_streams.incremental_invoices(
+        _visit_job(spark, "incremental_invoices"), feed_path(root, "service_history"),
+        read_tables(spark, root))
+
+
+def ingest_visits(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_visits(spark, new_work_dir(spark, "ingest_visits"),
+                                feed_path(root, "service_history"), read_tables(spark, root))
+
+
+def ingest_warranties(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_warranties(spark, new_work_dir(spark, "ingest_warranties"),
+                                    feed_path(root, "warranty_history"), read_tables(spark, root))
+
+
+def ingest_part_orders(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_part_orders(spark, new_work_dir(spark, "ingest_part_orders"),
+                                     feed_path(root, "part_orders"), read_tables(spark, root))

@@ -203,3 +203,35 @@ def service_interval_stats(db) -> DataFrame:
         F.countDistinct("license_plate_number").alias("cars"),
         F.count("*").alias("intervals"),
         F.avg(F.col("__gap").cast("double")).alias("avg_interval_days"))
+
+
+def apply_car_state(cars: DataFrame, state: DataFrame) -> DataFrame:
+    """Cars with latest type and date taken from ``state`` where it has the plate.
+
+    ``state`` holds license_plate_number, service_type and service_date; all
+    other car columns are kept as stored.
+    """
+    s = state.select(F.col("license_plate_number").alias("__plate"),
+                     F.col("service_type").alias("__type"), F.col("service_date").alias("__date"))
+    j = cars.join(s, F.col("license_plate_number") == F.col("__plate"), "left")
+    hit = F.col("__plate").isNotNull()
+    replaced = {"latest_service_type": "__type", "latest_service_date": "__date"}
+    return j.select(*[F.when(hit, F.col(replaced[c])).otherwise(F.col(c)).alias(c)
+                      if c in replaced else F.col(c) for c in cars.columns])
+
+
+def latest_car_visits(visits: DataFrame) -> DataFrame:
+    """Per plate, the type and date of its last visit by (service_date, id).
+
+    A grouped max of a struct: partial aggregation keeps one row per plate per
+    task before the shuffle, so a car with very many visits costs no more.
+    """
+    v = visits.where(F.col("license_plate_number").isNotNull() & F.col("service_date").isNotNull())
+    best = v.groupBy("license_plate_number").agg(
+        F.max(F.struct("service_date", "id", "service_type")).alias("s"))
+    return best.select("license_plate_number", "s.service_date", "s.id", "s.service_type")
+
+
+def refresh_car_state(db) -> DataFrame:
+    """Cars with latest service type and date brought up to date from the visit history."""
+    return apply_car_state(db["cars"], latest_car_visits(db["service_history"]))
