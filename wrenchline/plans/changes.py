@@ -386,3 +386,45 @@ def _without_rows(df: DataFrame, remove: DataFrame) -> DataFrame:
     r = remove.select(*[F.col(c).alias(f"__d{i}") for i, c in enumerate(cols)]).distinct()
     cond = [F.col(c).eqNullSafe(F.col(f"__d{i}")) for i, c in enumerate(cols)]
     return df.join(r, cond, "left_anti")
+
+
+def add_employees(db: Tables, employees: DataFrame, passwords: DataFrame,
+                  mode: str = REJECT) -> ChangeResult:
+    """Append staff, then their credentials.
+
+    Staff go through ``append_validated`` (id, email and phone formats, one
+    manager and one receptionist per center, non-negative pay, required
+    fields, key and center reference). A credential must name an employee of
+    the new staff table and use the allowed characters and length; secrets are
+    never reported. The report has one row per staff row and per credential.
+    """
+    staff = append_validated(db, "employees", employees, mode)
+    known = staff.tables["employees"].select(F.col("id").alias("__eid")).distinct()
+    pw = passwords.select("employee_id", "password")
+    counts = pw.groupBy("employee_id").agg(F.count("*").alias("__n"))
+    pw = pw.join(counts, "employee_id", "left").join(
+        known, F.col("employee_id") == F.col("__eid"), "left")
+    rule = _first_rule([
+        ("secret_format", ~F.coalesce(F.col("password").rlike(P.STAFF_SECRET), F.lit(False))),
+        ("null_key", F.col("employee_id").isNull()),
+        ("duplicate_key", F.col("__n") > 1),
+        ("missing_employees", F.col("__eid").isNull()),
+    ])
+    checked = pw.withColumn("rule", rule).cache()
+    pw_clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
+    ok = (staff.accepted and pw_clean) if mode == REJECT else True
+    pw_accepted = F.col("rule").isNull() if mode == QUARANTINE else F.lit(ok)
+    staff_report = staff.report.select(
+        F.lit("employees").alias("table_name"), F.col("id").alias("key"), "rule",
+        (F.col("accepted") & F.lit(ok or mode == QUARANTINE)).alias("accepted"))
+    pw_report = checked.select(F.lit("employee_passwords").alias("table_name"),
+                               F.col("employee_id").alias("key"), "rule",
+                               pw_accepted.alias("accepted"))
+    report = staff_report.unionByName(pw_report)
+    if not ok and mode == REJECT:
+        return ChangeResult(db, report, False, ())
+    creds = checked.where(pw_accepted).select("employee_id", "password")
+    base = db._frames.get("employee_passwords")
+    new_creds = base.unionByName(creds) if base is not None else creds
+    return ChangeResult(staff.tables.with_table("employee_passwords", new_creds), report, True,
+                        ("employees", "employee_passwords"))
