@@ -120,3 +120,14 @@ def test_frequent_parts_thresholds(db):
             assert abs(got[part] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert part not in got
+
+
+def test_distinct_cars_sketch_path_within_five_percent(db):
+    exact = {(r.service_center_id, r.m): r.n for r in (
+        db["service_history"].where(F.col("service_date").isNotNull())
+        .groupBy("service_center_id", F.trunc("service_date", "month").alias("m"))
+        .agg(F.countDistinct("license_plate_number").alias("n")).collect())}
+    got = {(r.service_center_id, r.month_start): r.cars_estimate
+           for r in approx.approx_distinct_cars_per_center_month(db, exact_below=3).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= max(0.05 * n, 0) for k, n in exact.items())

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
 
-    The count runs once on the (small) input; a larger input is returned
-    unhinted so Spark plans a shuffle join and AQE can still broadcast it
-    if its runtime size allows.
+    The count runs once per distinct plan (a bounded ``limit`` count on the
+    small input, remembered by the plan's semantic hash, so a stream's
+    micro-batches or a job reusing the catalogue do not recount it). A larger
+    input is returned unhinted: Spark plans a shuffle join, and AQE can still
+    broadcast it if its runtime size allows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

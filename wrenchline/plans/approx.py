@@ -13,29 +13,44 @@ from wrenchline.operators.visits import attach_row
 
 def approx_distinct_cars_per_center_month(db, rsd: float = 0.01,
                                           exact_below: int = 1000) -> DataFrame:
-    """Distinct cars per (center, month): HyperLogLog estimates, exact for small groups.
+    """Distinct cars per (center, month): exact for small groups, HyperLogLog for large ones.
 
-    Every group gets an HLL++ estimate in one aggregation (bounded memory per
-    group). Groups estimated below ``exact_below`` are recounted exactly from
-    their distinct plates, so small counts carry no sketch error; large groups
-    keep the estimate (standard error ``rsd``).
+    Rows are first counted per group (one small aggregation). A group with
+    fewer than ``exact_below`` visits cannot hold more distinct cars than that,
+    so it is counted exactly from its distinct plates. Only larger groups get
+    an HLL++ sketch (fixed memory per group, standard error ``rsd``), and any
+    of those estimated below ``exact_below`` is recounted exactly as well, so
+    small counts never carry sketch error.
     """
+    keys = ["service_center_id", "month_start"]
     v = (db["service_history"].where(F.col("service_date").isNotNull())
          .select("service_center_id", month_start(F.col("service_date")).alias("month_start"),
                  "license_plate_number"))
-    est = v.groupBy("service_center_id", "month_start").agg(
-        F.approx_count_distinct("license_plate_number", rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(
-        F.col("service_center_id").alias("__c"), F.col("month_start").alias("__m"))
-    cond = [F.col("service_center_id").eqNullSafe(F.col("__c")),
-            F.col("month_start") == F.col("__m")]
-    exact = (v.join(small, cond, "left_semi").where(F.col("license_plate_number").isNotNull())
-             .distinct().groupBy(F.col("service_center_id").alias("__c"),
-                                 F.col("month_start").alias("__m"))
-             .agg(F.count("*").alias("__exact")))
-    return (est.join(exact, cond, "left")
-            .select("service_center_id", "month_start",
-                    F.coalesce(F.col("__exact"), F.col("__est")).cast("double")
+    sizes = v.groupBy(*keys).agg(F.count("*").alias("__rows"))
+
+    def only(groups: DataFrame) -> DataFrame:
+        g = groups.select(F.col("service_center_id").alias("__c"),
+                          F.col("month_start").alias("__m"))
+        cond = [F.col("service_center_id").eqNullSafe(F.col("__c")),
+                F.col("month_start") == F.col("__m")]
+        return v.join(F.broadcast(g), cond, "left_semi")
+
+    def exact(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("license_plate_number").isNotNull()).distinct()
+                .groupBy(*keys).agg(F.count("*").alias("__n")))
+
+    small = sizes.where(F.col("__rows") < exact_below)
+    large = sizes.where(F.col("__rows") >= exact_below)
+    est = only(large).groupBy(*keys).agg(
+        F.approx_count_distinct("license_plate_number", rsd).alias("__n"))
+    low_est = est.where(F.col("__n") < exact_below)
+    counted = exact(only(small.select(*keys).unionByName(low_est.select(*keys))))
+    counts = counted.unionByName(est.where(F.col("__n") >= exact_below))
+    c = counts.select(F.col("service_center_id").alias("__c"), F.col("month_start").alias("__m"),
+                      "__n")
+    return (sizes.join(c, [F.col("service_center_id").eqNullSafe(F.col("__c")),
+                           F.col("month_start") == F.col("__m")], "left")
+            .select(*keys, F.coalesce(F.col("__n"), F.lit(0)).cast("double")
                     .alias("cars_estimate")))
 
 

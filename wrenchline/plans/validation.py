@@ -89,17 +89,35 @@ def check_unique_emails(db) -> DataFrame:
 
 
 def check_foreign_keys(db, references=REFERENCES) -> DataFrame:
-    """Child rows whose non-null reference names no parent row (exact text)."""
+    """Child rows whose non-null reference names no parent row (exact text).
+
+    Each child table is scanned once: every reference it holds adds a found
+    flag through a left join with the parent's distinct keys (broadcast when
+    small), and one projection emits a row per failing reference.
+    """
     out = []
-    for ref in references:
-        child = db[ref.child]
-        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
-        parent = db[ref.parent].select(
-            *[F.col(p).alias(f"__p{i}") for i, p in enumerate(ref.parent_columns)]).distinct()
-        cond = [F.col(c) == F.col(f"__p{i}") for i, c in enumerate(ref.columns)]
-        missing = child.where(known).join(parent, cond, "left_anti")
-        value = F.concat_ws("|", *[F.col(c) for c in ref.columns])
-        out.append(_violations(missing, ref.child, F.lit(f"missing_{ref.parent}"), value))
+    children = list(dict.fromkeys(r.child for r in references))
+    for child in children:
+        refs = [r for r in references if r.child == child]
+        df = db[child]
+        fails = []
+        for n, ref in enumerate(refs):
+            flag = f"__found{n}"
+            parent = (db[ref.parent].select(*[F.col(p).alias(f"__p{n}_{i}")
+                                              for i, p in enumerate(ref.parent_columns)])
+                      .distinct().withColumn(flag, F.lit(True)))
+            cond = [F.col(c) == F.col(f"__p{n}_{i}") for i, c in enumerate(ref.columns)]
+            df = df.join(parent, cond, "left").drop(
+                *[f"__p{n}_{i}" for i in range(len(ref.columns))])
+            known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
+            fails.append(F.when(known & F.col(flag).isNull(), F.struct(
+                F.lit(f"missing_{ref.parent}").alias("rule"),
+                F.concat_ws("|", *[F.col(c) for c in ref.columns]).alias("value"))))
+        hits = (df.select(row_key(child).alias("row_key"),
+                          F.explode(F.array(*fails)).alias("__v"))
+                .where(F.col("__v").isNotNull()))
+        out.append(hits.select(F.lit(child).alias("table_name"), "row_key",
+                               F.col("__v.rule").alias("rule"), F.col("__v.value").alias("value")))
     return _union(out)
 
 
