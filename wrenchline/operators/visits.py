@@ -34,17 +34,15 @@ def top_with_ties(df: DataFrame, order_col: str, descending: bool = True,
     """Rows whose ``order_col`` equals the extreme value, globally or per ``by`` group.
 
     A null value never wins; null group keys form their own group. The
-    extreme is an aggregate (partial aggregation before any shuffle) joined
-    back on equality: a single broadcast row globally, one row per group
-    otherwise.
+    extreme is an aggregate (partial aggregation before any shuffle): a
+    scalar subquery globally, joined back on equality per group otherwise.
     """
     agg = F.max if descending else F.min
     keys = list(by or [])
     non_null = df.where(F.col(order_col).isNotNull())
     best = non_null.groupBy(*keys).agg(agg(order_col).alias("__best"))
     if not keys:
-        return non_null.join(F.broadcast(best), F.col(order_col) == F.col("__best"),
-                             "left_semi")
+        return non_null.where(F.col(order_col) == best.scalar())
     best = best.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__best")
     cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
     cond.append(F.col(order_col) == F.col("__best"))
@@ -56,9 +54,3 @@ def rank_first(df: DataFrame, partition: list[str], order: list) -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("__r", F.rank().over(w)).where("__r = 1").drop("__r")
 
-
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one", "inner")
-            .drop("__one"))

@@ -11,7 +11,7 @@ from wrenchline.functions.clock import month_start
 from wrenchline.operators.lines import service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
 from wrenchline.operators.sizing import broadcast_if_small
-from wrenchline.operators.visits import attach_row, distinct_visits
+from wrenchline.operators.visits import distinct_visits
 
 DEFAULT_AS_OF = dt.date(2016, 11, 5)
 DEFAULT_ORDERS_AS_OF = dt.date(2024, 12, 31)
@@ -105,7 +105,8 @@ def forecast_part_demand(db, history_months: int = 3) -> DataFrame:
     demand = part_demand_by_month(db).where(F.col("units").isNotNull())
     last = distinct_visits(db["service_history"]).agg(
         month_start(F.max("service_date")).alias("__last"))
-    d = attach_row(demand, last)
+    last_month = last.scalar()
+    d = demand.withColumn("__last", last_month)
     target = F.add_months(F.col("__last"), 1)
     recent = F.col("month_start") > F.add_months(F.col("__last"), -history_months)
     return (d.groupBy("service_center_id", "part_id", target.alias("forecast_month"))

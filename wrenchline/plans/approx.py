@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wrenchline.functions.clock import month_start
 from wrenchline.operators.lines import service_bridge, visits_with_car, visit_hours
 from wrenchline.operators.sizing import broadcast_if_small
-from wrenchline.operators.visits import attach_row
 
 
 def approx_distinct_cars_per_center_month(db, rsd: float = 0.01,
@@ -83,6 +82,6 @@ def approx_frequent_parts(db, share: float = 0.01) -> DataFrame:
                 .groupBy("part_id").agg(F.sum(F.col("__visits") * F.col("__per_visit"))
                                         .alias("__lines")))
     total = per_part.agg(F.sum("__lines").alias("__total"))
-    return (attach_row(per_part, total)
-            .where(F.col("__lines") >= F.lit(share) * F.col("__total"))
+    return (per_part
+            .where(F.col("__lines") >= F.lit(share) * total.scalar())
             .select("part_id", F.col("__lines").cast("double").alias("est_lines")))

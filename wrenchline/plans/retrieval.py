@@ -19,8 +19,9 @@ def customers_missing_service(db, service_type: str = "A") -> DataFrame:
     """Owner of every car that never had a visit of ``service_type``, one row per car.
 
     Keeps SQL ``NOT IN`` semantics: when any visit of that type has a null
-    plate, no car qualifies. The null check is a one-row aggregate that is
-    broadcast; the anti join itself shuffles both sides by plate.
+    plate, no car qualifies. The null check is a one-row aggregate
+    evaluated once as a scalar subquery; the anti join itself shuffles both
+    sides by plate.
     """
     typed = db["service_history"].where(F.col("service_type") == F.lit(service_type))
     plates = typed.select("license_plate_number")
@@ -28,9 +29,7 @@ def customers_missing_service(db, service_type: str = "A") -> DataFrame:
         F.max(F.col("license_plate_number").isNull().cast("int")).alias("has_null"))
     cars = db["cars"].join(plates.where(F.col("license_plate_number").isNotNull()),
                            "license_plate_number", "left_anti")
-    guard = F.broadcast(null_seen.where(F.coalesce(F.col("has_null"), F.lit(0)) == 0)
-                        .select(F.lit(1).alias("__ok")))
-    cars = cars.withColumn("__ok", F.lit(1)).join(guard, "__ok", "left_semi")
+    cars = cars.where(F.coalesce(null_seen.scalar(), F.lit(0)) == 0)
     return _owners(db, cars)
 
 
