@@ -1,5 +1,5 @@
 -- Cars with latest service type and date from their last visit by (date, id).
-WITH last AS (SELECT license_plate_number, arg_max(service_type, (service_date, id)) AS t, MAX(service_date) AS d
+WITH last AS (SELECT license_plate_number, arg_max_null(service_type, (service_date, id)) AS t, MAX(service_date) AS d
               FROM service_history WHERE license_plate_number IS NOT NULL AND service_date IS NOT NULL
               GROUP BY license_plate_number)
 SELECT c.license_plate_number, c.maker, c.model, c.manufacture_year, c.customer_id, c.purchase_date, c.last_recorded_mileage,
