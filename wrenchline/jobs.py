@@ -263,6 +263,14 @@ def write_new_version(df: DataFrame, spark: SparkSession, purpose: str) -> DataF
     return spark.read.parquet(target)
 
 
+def issue_warranties(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.issue_warranties(read_tables(spark, root))
+
+
+def late_order_notices(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_order_notices(read_tables(spark, root))
+
+
 def refresh_car_state(spark: SparkSession, root: str) -> DataFrame:
     """Cars with their stored latest visit refreshed, written as a new table version."""
     return write_new_version(analytics.refresh_car_state(read_tables(spark, root)), spark,

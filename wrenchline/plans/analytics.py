@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start
@@ -236,3 +236,60 @@ def latest_car_visits(visits: DataFrame) -> DataFrame:
 def refresh_car_state(db) -> DataFrame:
     """Cars with latest service type and date brought up to date from the visit history."""
     return apply_car_state(db["cars"], latest_car_visits(db["service_history"]))
+
+
+def issue_warranties(db) -> DataFrame:
+    """Warranties the visits imply: one per (car, part, visit day) of a warrantied part.
+
+    The expiry is the visit day plus the part's warranty months (clamped to
+    month end). Comparing this with the recorded warranty table shows
+    warranties that were never recorded or recorded with another expiry.
+    """
+    parts = broadcast_if_small(db["parts"].where(F.col("warranty").isNotNull()).select(
+        F.col("id").alias("part_id"), F.col("warranty").alias("__months")))
+    lines = service_lines(db, keep=("license_plate_number", "service_date")).where(
+        F.col("service_date").isNotNull())
+    return (lines.select("license_plate_number", "part_id", "service_date").distinct()
+            .join(parts, "part_id", "inner")
+            .select("license_plate_number", "part_id", "service_date",
+                    F.add_months(F.col("service_date"), F.col("__months"))
+                    .alias("expiration_date")))
+
+
+def business_days_between(start: Column, end: Column) -> Column:
+    """Weekdays (Monday to Friday) in ``(start, end]``; 0 when end is not after start.
+
+    Whole weeks give five each; the remaining days are checked one by one
+    against the start's day of week (Spark numbers Sunday 1 to Saturday 7).
+    """
+    n = F.datediff(end, start)
+    full_weeks = F.floor(n / 7)
+    rest = n - full_weeks * 7
+    dow = F.dayofweek(start)
+    tail = F.size(F.filter(F.sequence(F.lit(1), F.greatest(rest, F.lit(1))),
+                           lambda k: (k <= rest) & ~(((dow + k - 1) % 7 + 1).isin(1, 7))))
+    return F.when(n > 0, (full_weeks * 5 + tail).cast("int")).otherwise(F.lit(0))
+
+
+def late_order_notices(db, as_of=DEFAULT_ORDERS_AS_OF) -> DataFrame:
+    """A notice for each part order delivered late, or still open past its promised date.
+
+    Lateness is counted in business days from the promised date to the
+    delivery (or to ``as_of`` for open orders). Exact resends count once.
+    """
+    o = db["part_orders"].distinct().where(F.col("expected_delivery_date").isNotNull())
+    day = F.lit(as_of).cast("date")
+    open_ = F.col("actual_delivery_date").isNull()
+    until = F.coalesce(F.col("actual_delivery_date"), day)
+    late = o.withColumn("business_days_late",
+                        business_days_between(F.col("expected_delivery_date"), until))
+    late = late.where(F.col("business_days_late") > 0)
+    return late.select(
+        F.col("id").alias("order_id"), "source_id", "destination_id", "expected_delivery_date",
+        "actual_delivery_date", open_.alias("still_open"), "business_days_late",
+        F.format_string("Order %s of %s %s from %s is %d business days late%s", F.col("id"),
+                        F.coalesce(F.col("maker"), F.lit("")), F.coalesce(F.col("part"), F.lit("")),
+                        F.coalesce(F.col("source_id"), F.lit("unknown source")),
+                        F.col("business_days_late"),
+                        F.when(open_, F.lit(" and not yet delivered")).otherwise(F.lit("")))
+        .alias("order_message"))
