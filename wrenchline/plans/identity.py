@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrenchline.operators.sizing import broadcast_if_small
+from wrenchline.session import checkpoint_root
 
 
 def name_key(name: Column) -> Column:
@@ -62,6 +63,7 @@ def linked_groups(edges: DataFrame, checkpoint_every: int = 3,
     pairs within a contact are emitted. Lineage is cut with reliable
     checkpoints in the session's checkpoint folder.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select("customer_id", "contact").cache()
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     for i in range(max_rounds):
