@@ -87,3 +87,27 @@ def visit_hours(db, visits: DataFrame | None = None, keep: tuple[str, ...] = ())
         (vc.service_type == per_type.service_type) & (vc.car_maker == per_type.maker)
         & (vc.car_model == per_type.model), "inner")
     return j.select(vc.id.alias("service_id"), "hours", *[vc[c] for c in keep])
+
+
+def part_use(db, visits: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Service lines with a part, counted per (``keep``..., part_id) without expanding visits.
+
+    Visits are first counted per (``keep``..., service_type, maker, model), a
+    small table whatever the data volume (partial aggregation before the
+    shuffle). The catalogue gives, per (service_type, maker, model, part), the
+    lines per visit and their summed quantity; multiplying and summing gives
+    ``lines`` and ``units`` (null when every quantity is null), exactly as
+    counting the expanded lines would.
+    """
+    vc = visits_with_car(db, visits)
+    mix = vc.groupBy(*keep, "service_type", F.col("car_maker").alias("maker"),
+                     F.col("car_model").alias("model")).agg(F.count("*").alias("__visits"))
+    per_visit = broadcast_if_small(
+        service_bridge(db["service_steps"], db["basic_services"])
+        .where(F.col("part_id").isNotNull())
+        .groupBy("service_type", "maker", "model", "part_id")
+        .agg(F.count("*").alias("__lines"), F.sum("quantity").alias("__units")))
+    j = mix.join(per_visit, ["service_type", "maker", "model"], "inner")
+    return j.groupBy(*keep, "part_id").agg(
+        F.sum(F.col("__visits") * F.col("__lines")).alias("lines"),
+        F.sum(F.col("__visits") * F.col("__units")).alias("units"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start
-from wrenchline.operators.lines import service_lines, visit_hours
+from wrenchline.operators.lines import part_use, service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
 from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import distinct_visits
@@ -86,12 +86,15 @@ def supplier_delivery_delays(db, as_of=DEFAULT_ORDERS_AS_OF) -> DataFrame:
 
 
 def part_demand_by_month(db) -> DataFrame:
-    """Lines and units of each part per center and calendar month."""
-    lines = service_lines(db, keep=("service_center_id", "service_date")).where(
-        F.col("part_id").isNotNull())
-    return (lines.groupBy("service_center_id", "part_id",
-                          month_start(F.col("service_date")).alias("month_start"))
-            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")))
+    """Lines and units of each part per center and calendar month.
+
+    Counted from visits per (center, month, type, maker, model) and the
+    catalogue's lines per visit (see ``part_use``): visits are never expanded.
+    """
+    visits = distinct_visits(db["service_history"]).withColumn(
+        "month_start", month_start(F.col("service_date")))
+    use = part_use(db, visits, keep=("service_center_id", "month_start"))
+    return use.select("service_center_id", "part_id", "month_start", "lines", "units")
 
 
 def forecast_part_demand(db, history_months: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchline.operators.lines import service_lines, visit_hours
+from wrenchline.operators.lines import part_use, visit_hours
 from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import distinct_visits, top_with_ties
 
@@ -40,13 +40,16 @@ def customers_with_unserviced_car(db) -> DataFrame:
 
 
 def most_used_parts(db, center_id: str = "S0001") -> DataFrame:
-    """(part name, maker) used in the most service lines at one center, ties kept."""
+    """(part name, maker) used in the most service lines at one center, ties kept.
+
+    Lines are counted per part without expanding visits (see ``part_use``),
+    then summed per (name, maker) of the part.
+    """
     visits = db["service_history"].where(F.col("service_center_id") == F.lit(center_id))
-    lines = service_lines(db, visits)
     parts = broadcast_if_small(db["parts"].select(F.col("id").alias("part_id"),
                                                   F.col("name").alias("part_name"), "maker"))
-    counts = (lines.select("part_id").join(parts, "part_id", "inner")
-              .groupBy("part_name", "maker").agg(F.count("*").alias("highest_car_count")))
+    counts = (part_use(db, visits).join(parts, "part_id", "inner")
+              .groupBy("part_name", "maker").agg(F.sum("lines").alias("highest_car_count")))
     return top_with_ties(counts, "highest_car_count")
 
 
