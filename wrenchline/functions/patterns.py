@@ -1,8 +1,8 @@
 """Format rules for ids, contacts, plates and credentials (Java regex, unanchored).
 
-Each rule passes when the pattern is found anywhere in the value, as the
-original database triggers did, so e.g. a doubled '@' in an email passes.
-The values below must match the original rules exactly.
+Each rule passes when the pattern is found anywhere in the value (the rules
+are substring checks, not whole-value matches), so e.g. a doubled '@' in an
+email passes. The values below are the rules as defined; keep them exact.
 """
 
 from __future__ import annotations
