@@ -90,9 +90,21 @@ def linked_groups(edges: DataFrame, checkpoint_every: int = 3,
     return labels.withColumnRenamed("label", "group_id")
 
 
+def shared_links(links: DataFrame) -> DataFrame:
+    """Only the edges of contacts held by two or more customers.
+
+    A contact held by one customer links nobody, so dropping it changes no
+    group of two or more; it shrinks the graph to the customers that share
+    something before the iterative part starts.
+    """
+    shared = (links.groupBy("contact").agg(F.count("*").alias("__n"))
+              .where(F.col("__n") > 1).select("contact"))
+    return links.join(shared, "contact", "left_semi")
+
+
 def customer_duplicate_groups(db) -> DataFrame:
     """Customers linked, directly or through others, by a shared email or phone."""
-    groups = linked_groups(contact_links(db["customers"]))
+    groups = linked_groups(shared_links(contact_links(db["customers"])))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (groups.join(sizes, "group_id").where(F.col("group_size") >= 2)
             .select("customer_id", "group_id", "group_size"))
