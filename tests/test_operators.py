@@ -210,3 +210,18 @@ def test_warranty_month_end_clamp(spark):
                                         service_date=D(2021, 1, 31),
                                         expiration_date=D(2021, 2, 28))])
     assert validation.validate_warranties(db).count() == 0
+
+
+def test_location_distributor_and_notice_rules(spark):
+    db = make_db(spark, service_centers=[dict(id="S0001"), dict(id="X1")],
+                 part_orders=[dict(id="O0001", source_id="D0007", destination_id="S0001"),
+                              dict(id="O0002", source_id="Q12", destination_id=None)])
+    got = sorted((r.table_name, r.rule) for r in validation.validate_locations(db).collect())
+    assert got == [("part_orders", "source_id_format"), ("service_centers", "location_format")]
+    stock = spark.createDataFrame([("Mk", "P0001", "D0001", -1), ("Mk", "P0002", "D0001", None)],
+                                  "maker string, part_id string, distributor_id string, "
+                                  "delivery_window int")
+    assert [r.rule for r in validation.distributor_stock_rules(stock).collect()] == [
+        "negative_window"]
+    notices = spark.createDataFrame([("N0001",), ("M1",)], "id string")
+    assert [r.value for r in validation.notification_rules(notices).collect()] == ["M1"]

@@ -185,6 +185,10 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     return validation.validate_orders(read_tables(spark, root))
 
 
+def validate_locations(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_locations(read_tables(spark, root))
+
+
 def audit_tables(spark: SparkSession, root: str) -> DataFrame:
     return validation.audit_tables(read_tables(spark, root))
 

@@ -86,8 +86,14 @@ def mechanic_totals(db) -> DataFrame:
             .agg(F.sum("hours").alias("total_service_hours")))
 
 
-def busiest_mechanics(db) -> DataFrame:
-    """(center, name) whose hours equal the highest total of any center."""
+def busiest_mechanics(db, per_center: bool = False) -> DataFrame:
+    """(center, name) whose hours equal the highest total of any center.
+
+    With ``per_center`` a pair is kept only when it equals its own center's
+    highest total (see ``busiest_mechanic_per_center``).
+    """
+    if per_center:
+        return busiest_mechanic_per_center(db)
     totals = mechanic_totals(db)
     maxima = totals.groupBy("service_center_id").agg(
         F.max("total_service_hours").alias("best")).select("best").distinct()

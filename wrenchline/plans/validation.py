@@ -312,12 +312,42 @@ def validate_orders(db) -> DataFrame:
     return order_rules(db["part_orders"], db)
 
 
+def validate_locations(db) -> DataFrame:
+    """Location ids (service centers, and both ends of part orders) must contain S or D
+    followed by four digits. Null ids pass.
+    """
+    centers = first_broken(db["service_centers"], "service_centers", [
+        ("location_format", not_found(F.col("id"), P.LOCATION), F.col("id"))])
+    orders = []
+    for col in ("source_id", "destination_id"):
+        orders.append(first_broken(db["part_orders"], "part_orders", [
+            (f"{col}_format", not_found(F.col(col), P.LOCATION), F.col(col))]))
+    return _union([centers, *orders])
+
+
+def distributor_stock_rules(stock: DataFrame) -> DataFrame:
+    """Distributor stock rows (maker, part_id, distributor_id, delivery_window): window >= 0."""
+    key = F.array(F.col("maker"), F.col("part_id"), F.col("distributor_id"))
+    bad = stock.where(F.col("delivery_window") < 0)
+    return bad.select(F.lit("distributor_inventory").alias("table_name"), key.alias("row_key"),
+                      F.lit("negative_window").alias("rule"),
+                      F.col("delivery_window").cast("string").alias("value"))
+
+
+def notification_rules(notices: DataFrame) -> DataFrame:
+    """Notifications (id, ...): the id must contain N followed by four digits."""
+    bad = notices.where(not_found(F.col("id"), P.NOTICE))
+    return bad.select(F.lit("notifications").alias("table_name"),
+                      F.array(F.col("id")).alias("row_key"), F.lit("id_format").alias("rule"),
+                      F.col("id").alias("value"))
+
+
 def business_rules(db) -> DataFrame:
     return _union([
         validate_service_centers(db), validate_employees(db), validate_customers(db),
         validate_cars(db), validate_parts(db), validate_catalogue(db),
         validate_center_inventory(db), validate_visits(db), validate_warranties(db),
-        validate_orders(db),
+        validate_orders(db), validate_locations(db),
     ])
 
 
