@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Catalogue-derived tables (steps x basic services, parts, types) stay far below
@@ -26,3 +26,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked[key] else df
+
+
+def spread_nulls(key: Column, *row: Column) -> Column:
+    """A join key for outer joins where null keys never match anything.
+
+    Every row with a null ``key`` would otherwise hash to the same shuffle
+    partition. A null becomes a per-row value (a control character followed
+    by a hash of ``row``) that no stored id equals, so those rows spread over
+    all tasks and still find no partner.
+    """
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*row).cast("string"))
+    return F.when(key.isNull(), salt).otherwise(key.cast("string"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wrenchline.functions import patterns as P
-from wrenchline.operators.sizing import broadcast_if_small
+from wrenchline.operators.sizing import broadcast_if_small, spread_nulls
 from wrenchline.schema import REFERENCES, TABLES
 
 VIOLATION_SCHEMA = StructType([
@@ -106,7 +106,10 @@ def check_foreign_keys(db, references=REFERENCES) -> DataFrame:
             parent = (db[ref.parent].select(*[F.col(p).alias(f"__p{n}_{i}")
                                               for i, p in enumerate(ref.parent_columns)])
                       .distinct().withColumn(flag, F.lit(True)))
-            cond = [F.col(c) == F.col(f"__p{n}_{i}") for i, c in enumerate(ref.columns)]
+            # Null references pass; spread them so they do not meet in one task.
+            row = [F.col(c) for c in TABLES[child].columns]
+            cond = [spread_nulls(F.col(c), *row) == F.col(f"__p{n}_{i}")
+                    for i, c in enumerate(ref.columns)]
             df = df.join(parent, cond, "left").drop(
                 *[f"__p{n}_{i}" for i in range(len(ref.columns))])
             known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
