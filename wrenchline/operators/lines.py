@@ -43,12 +43,19 @@ def service_bridge(steps: DataFrame, basic_services: DataFrame) -> DataFrame:
 
 
 def visits_with_car(db, visits: DataFrame | None = None) -> DataFrame:
-    """Distinct visits joined to their car's maker and model (exact plate match)."""
-    v = distinct_visits(visits if visits is not None else db["service_history"])
+    """Distinct visits joined to their car's maker and model (exact plate match).
+
+    Resends are removed after the join: plates are unique among cars, so the
+    result is the same, and when the join shuffles visits by plate the
+    distinct (whose columns include the plate) reuses that partitioning
+    instead of shuffling the visit table a second time.
+    """
+    v = visits if visits is not None else db["service_history"]
     cars = db["cars"].select("license_plate_number", F.col("maker").alias("car_maker"),
                              F.col("model").alias("car_model"))
-    return v.where(F.col("license_plate_number").isNotNull()).join(
+    joined = v.where(F.col("license_plate_number").isNotNull()).join(
         cars, "license_plate_number", "inner")
+    return distinct_visits(joined)
 
 
 def service_lines(db, visits: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
