@@ -2,9 +2,7 @@ import os
 
 import pytest
 
-from wrenchline.schema import TABLES
 from wrenchline.session import build_session
-from wrenchline.sources.tables import Tables
 
 
 @pytest.fixture(scope="session")
@@ -19,14 +17,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
-
-
-def make_db(spark, **tables):
-    """A Tables mapping built from small row lists (missing tables are empty)."""
-    frames = {}
-    for name, spec in TABLES.items():
-        rows = tables.get(name, [])
-        frames[name] = spark.createDataFrame(
-            [tuple(r.get(c) for c in spec.columns) if isinstance(r, dict) else r for r in rows],
-            spec.schema)
-    return Tables(spark, None, frames)

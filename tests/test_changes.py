@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import make_db
+from helpers import make_db
 from wrenchline.plans import changes, validation
 
 D = dt.date

@@ -63,7 +63,7 @@ def test_duplicate_groups_match_union_find(db):
 
 
 def test_long_chain_is_one_group(spark):
-    from conftest import make_db
+    from helpers import make_db
     # Made-up contacts for the test: customer i shares a phone with i+1 and an email with i-1.
     n = 40
     rows = [dict(id=f"{i:04d}", email_address=f"c{i // 2}@x.example" if i % 2 == 0 else

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import make_db
+from helpers import make_db
 from wrenchline.functions.clock import clock_text, end_seconds
 from wrenchline.operators.warranty import warranty_cover
 from wrenchline.plans import invoices, reports, retrieval, validation
