@@ -225,3 +225,10 @@ def test_location_distributor_and_notice_rules(spark):
         "negative_window"]
     notices = spark.createDataFrame([("N0001",), ("M1",)], "id string")
     assert [r.value for r in validation.notification_rules(notices).collect()] == ["M1"]
+
+
+def test_shuffle_partitions_follow_input_size():
+    from wrenchline.session import cluster_conf, shuffle_partitions_for
+    assert shuffle_partitions_for(10) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 800 * 1024
+    assert cluster_conf(256 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "8"

@@ -54,3 +54,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    AQE merges small shuffle partitions but cannot split large ones (except
+    skewed join partitions), so the starting count must cover the largest
+    shuffle: about one partition per ``target_bytes`` of input. At 100 TB that
+    is roughly 800,000; on a laptop it stays at ``minimum``.
+    """
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
+def cluster_conf(input_bytes: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of tables (pass to ``build_session``)."""
+    n = shuffle_partitions_for(input_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+    }
