@@ -50,8 +50,9 @@ def test_car_state_and_invoices_from_stream_equal_batch(spark, small, tmp_path):
     cars = streams.stream_car_state(streams.VisitJob(spark, str(tmp_path / "cars")), feed,
                                     db["cars"], max_files_per_trigger=1)
     assert rows(cars) == rows(analytics.refresh_car_state(db))
-    inv = streams.incremental_invoices(streams.VisitJob(spark, str(tmp_path / "inv")), feed, db,
-                                       max_files_per_trigger=1)
+    job = streams.VisitJob(spark, str(tmp_path / "inv"))
+    streams.incremental_invoices(job, feed, db, max_files_per_trigger=1, stop_after_batches=1)
+    inv = streams.incremental_invoices(job, feed, db, max_files_per_trigger=1)
     assert rows(inv) == rows(invoices.bill_customers(db, as_of=None))
 
 
