@@ -38,7 +38,7 @@ def maintenance_due(db) -> DataFrame:
                             & F.col("last_recorded_mileage").isNotNull())
     due = (cars.join(thresholds, ["maker", "model"], "inner")
            .where(F.col("last_recorded_mileage") >= F.col("mileage_threshold")))
-    had = db["service_history"].select("license_plate_number", "service_type")
+    had = db["service_history"].select("license_plate_number", "service_type").distinct()
     return due.join(had, ["license_plate_number", "service_type"], "left_anti").select(
         "license_plate_number", "service_type", "mileage_threshold", "last_recorded_mileage",
         "customer_id")

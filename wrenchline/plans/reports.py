@@ -17,9 +17,10 @@ DEFAULT_END_DATE = dt.date(2016, 11, 6)
 
 def avg_daily_cars(db) -> DataFrame:
     """Mean number of visited cars (non-null plates) per day at each center."""
-    per_day = (distinct_visits(db["service_history"])
-               .groupBy("service_center_id", "service_date")
-               .agg(F.count("license_plate_number").alias("cars")))
+    # Distinct visit ids with a plate per day (rows sharing an id are resends).
+    per_day = (db["service_history"].groupBy("service_center_id", "service_date")
+               .agg(F.countDistinct(F.when(F.col("license_plate_number").isNotNull(),
+                                           F.col("id"))).alias("cars")))
     return per_day.groupBy("service_center_id").agg(
         F.avg("cars").alias("average_daily_car_count"))
 
@@ -110,7 +111,7 @@ def monthly_warrantied_repairs(db, base_type: str = "Repair") -> DataFrame:
         F.struct(first.alias("m"), F.lit(1).alias("d")),
         F.struct(past_last.alias("m"), F.lit(-1).alias("d")))).alias("e"))
         .groupBy(F.col("e.m").alias("month_start")).agg(F.sum("e.d").alias("delta")))
-    span = distinct_visits(db["service_history"]).agg(
+    span = db["service_history"].agg(
         month_start(F.min("service_date")).alias("lo"),
         month_start(F.max("service_date")).alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))

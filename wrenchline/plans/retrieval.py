@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wrenchline.operators.lines import part_use, visit_hours
 from wrenchline.operators.sizing import broadcast_if_small
-from wrenchline.operators.visits import distinct_visits, top_with_ties
+from wrenchline.operators.visits import top_with_ties
 
 
 def _owners(db, cars: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def customers_missing_service(db, service_type: str = "A") -> DataFrame:
     plates = typed.select("license_plate_number")
     null_seen = plates.agg(
         F.max(F.col("license_plate_number").isNull().cast("int")).alias("has_null"))
-    cars = db["cars"].join(plates.where(F.col("license_plate_number").isNotNull()),
-                           "license_plate_number", "left_anti")
+    seen = plates.where(F.col("license_plate_number").isNotNull()).distinct()
+    cars = db["cars"].join(seen, "license_plate_number", "left_anti")
     cars = cars.where(F.coalesce(null_seen.scalar(), F.lit(0)) == 0)
     return _owners(db, cars)
 
@@ -58,11 +58,15 @@ def most_repaired_models(db, base_type: str = "Repair") -> DataFrame:
     types = broadcast_if_small(
         db["service_types"].where(F.col("base_type") == F.lit(base_type))
         .select(F.col("derived_type").alias("service_type")))
-    visits = distinct_visits(db["service_history"]).join(types, "service_type", "left_semi")
+    # Visits are counted per plate first (distinct ids: rows sharing an id are
+    # resends), so only one row per car meets the car table.
+    per_plate = (db["service_history"].join(types, "service_type", "left_semi")
+                 .where(F.col("license_plate_number").isNotNull())
+                 .groupBy("license_plate_number").agg(F.countDistinct("id").alias("__n")))
     cars = db["cars"].where(F.col("model").isNotNull()).select(
         "license_plate_number", "maker", "model")
-    counts = (visits.select("license_plate_number").join(cars, "license_plate_number")
-              .groupBy("maker", "model").agg(F.count("*").alias("highest_car_count")))
+    counts = (per_plate.join(cars, "license_plate_number")
+              .groupBy("maker", "model").agg(F.sum("__n").alias("highest_car_count")))
     return top_with_ties(counts, "highest_car_count")
 
 
