@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import oracle
 from wrenchline.schema import TABLES
 from wrenchline.sources import snapshot
-from wrenchline.sources.tables import SchemaMismatch, read_table, read_tables
+from wrenchline.sources.tables import SchemaMismatch, read_table
 from wrenchline.sources.text_visits import parse_text_visits
 
 

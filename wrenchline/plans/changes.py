@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrenchline.functions import patterns as P
-from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.plans import validation as V
 from wrenchline.schema import EXTRA_RESTRICTS, REFERENCES, TABLES, Reference
 from wrenchline.sources.tables import Tables
