@@ -175,7 +175,9 @@ def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
                     ["id", "tag", "at", "lo", "hi", "context", "whole"])
 
     anchors = stored(docs.mapInArrow(find_anchors, ANCHOR_SCHEMA), "anchors")
-    shared = anchors.groupBy("context").agg(F.count("*").alias("n")).where("n > 1").select("context")
+    # Stored, so that the join below shuffles both sides anew and can split a very common context.
+    shared = stored(anchors.groupBy("context").agg(F.count("*").alias("n")).where("n > 1").select("context"),
+                    "shared-contexts")
     anchors = stored(anchors.join(shared, "context"), "shared-anchors")
 
     place = F.struct("id", "at", "tag", "lo", "hi")
