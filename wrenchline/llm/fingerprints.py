@@ -12,35 +12,31 @@ HALF = 32
 LANES = (1 << HALF) | 1
 
 
-def term_hashes(words: Column) -> Column:
-    """Hashes of each word with its successor; the last word stands alone.
-
-    ``words`` must be a plain column: an expression would be evaluated again for every word.
-    """
-    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-
-
 def simhash(rows: DataFrame, keys: list[str], texts: dict[str, str]) -> DataFrame:
     """(``keys``, one fingerprint column per entry of ``texts``) for every distinct key.
 
-    ``texts`` maps a fingerprint's name to its text column. Each term votes on all 64 bits as
-    often as it occurs: +1 where its hash has a one, -1 where it has a zero. Bits with a
-    positive sum are set. Votes are summed before any exchange, two bits to a number. A text
-    without words has the fingerprint of the empty word; null counts as empty.
+    ``texts`` maps a fingerprint's name to its text column. Each occurrence of a word votes on all
+    64 bits with the square of its length, so that long, telling words outweigh common short ones:
+    for a bit where the word's hash has a one, against it where it has a zero. Bits that win are
+    set. Votes are summed before any exchange, two bits to a number. A text without words has the
+    fingerprint zero; null counts as empty.
     """
     names = list(texts)
-    terms = rows.select(*keys, F.explode(F.array(*(
-        F.struct(F.lit(i).alias("which"), F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"\s+").alias("words"))
-        for i, c in enumerate(texts.values())))).alias("side"))
-    terms = terms.select(*keys, F.col("side.which").alias("which"), F.explode(term_hashes(F.col("side.words"))).alias("h"))
-    ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES))).alias(f"b{i}") for i in range(HALF)]
-    votes = terms.groupBy(*keys, "which").agg(F.count("*").alias("n"), *ones)
+    sides = rows.select(*keys, F.posexplode(F.array(*(F.coalesce(F.col(c), F.lit("")) for c in texts.values())))
+                        .alias("which", "side"))
+    # explode_outer, since explode would split each text twice: first to see whether it has words.
+    words = sides.select(*keys, "which", F.explode_outer(F.split(F.lower("side"), r"\s+")).alias("word"))
+    terms = words.select(*keys, "which", F.xxhash64("word").alias("h"),
+                         (F.length("word") * F.length("word")).cast("long").alias("weight"))
+    ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"b{i}")
+            for i in range(HALF)]
+    votes = terms.groupBy(*keys, "which").agg(F.sum("weight").alias("n"), *ones)
     fingerprint = F.lit(0).cast("long")
     for i in range(HALF):
         for bit, ballots in ((i, F.col(f"b{i}").bitwiseAND(F.lit((1 << HALF) - 1))),
                              (i + HALF, F.shiftrightunsigned(f"b{i}", HALF))):
-            mask = (1 << bit) - (1 << BITS if bit == BITS - 1 else 0)
-            fingerprint = fingerprint.bitwiseOR(F.when(ballots * 2 > F.col("n"), F.lit(mask)).otherwise(F.lit(0)))
+            fingerprint = fingerprint.bitwiseOR(
+                F.when(ballots * 2 > F.col("n"), F.lit(signed(1 << bit))).otherwise(F.lit(0)))
     each = votes.select(*keys, "which", fingerprint.alias("fingerprint"))
     return each.groupBy(*keys).agg(*(F.max(F.when(F.col("which") == i, F.col("fingerprint"))).alias(name)
                                      for i, name in enumerate(names)))
