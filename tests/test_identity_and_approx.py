@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wrenchline.operators.lines import visit_hours
 from wrenchline.plans import approx, identity
+from wrenchline.plans.identity import linked_groups
 from wrenchline.sources.tables import read_tables
 
 
@@ -81,12 +82,7 @@ def test_distinct_cars_estimate_within_bounds(db):
         exact[(r.service_center_id, r.m)] = r.n
     got = {(r.service_center_id, r.month_start): r.cars_estimate
            for r in approx.approx_distinct_cars_per_center_month(db).collect()}
-    assert set(got) == set(exact)
-    for k, n in exact.items():
-        if n < 100:
-            assert got[k] == n
-        else:
-            assert abs(got[k] - n) <= 0.05 * n
+    assert got == exact
 
 
 def test_hour_quantiles_rank_within_one_percent(db):
@@ -122,12 +118,9 @@ def test_frequent_parts_thresholds(db):
             assert part not in got
 
 
-def test_distinct_cars_sketch_path_within_five_percent(db):
-    exact = {(r.service_center_id, r.m): r.n for r in (
-        db["service_history"].where(F.col("service_date").isNotNull())
-        .groupBy("service_center_id", F.trunc("service_date", "month").alias("m"))
-        .agg(F.countDistinct("license_plate_number").alias("n")).collect())}
-    got = {(r.service_center_id, r.month_start): r.cars_estimate
-           for r in approx.approx_distinct_cars_per_center_month(db, exact_below=3).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[k] - n) <= max(0.05 * n, 0) for k, n in exact.items())
+def test_a_long_chain_in_the_worst_order_is_one_group(spark):
+    """Customers 0, 299, 298, ..., 1, each sharing a contact with the next."""
+    order = [0, *range(299, 0, -1)]
+    edges = [(f"{c:04d}", f"contact {i + k}") for i, c in enumerate(order) for k in (0, 1)]
+    groups = linked_groups(spark.createDataFrame(edges, "customer_id string, contact string")).collect()
+    assert len(groups) == 300 and {r.group_id for r in groups} == {"0000"}

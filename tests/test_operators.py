@@ -229,6 +229,7 @@ def test_location_distributor_and_notice_rules(spark):
 
 def test_shuffle_partitions_follow_input_size():
     from wrenchline.session import cluster_conf, shuffle_partitions_for
-    assert shuffle_partitions_for(10) == 8
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 800 * 1024
-    assert cluster_conf(256 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "8"
+    assert shuffle_partitions_for(10, 8) == 8
+    assert shuffle_partitions_for(10 * 1024 ** 3, 64) == 80
+    assert shuffle_partitions_for(100 * 10 ** 12, 4000) == 93133
+    assert cluster_conf(10, 8)["spark.sql.shuffle.partitions"] == "8"

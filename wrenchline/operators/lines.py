@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import distinct_visits
 
 LINE_COLUMNS = ("basic_service", "part_id", "quantity", "required_hours", "labor_charge_type")
@@ -65,7 +64,7 @@ def service_lines(db, visits: DataFrame | None = None, keep: tuple[str, ...] = (
     quantity, required_hours (double), labor_charge_type, plus any visit
     columns named in ``keep``.
     """
-    bridge = broadcast_if_small(service_bridge(db["service_steps"], db["basic_services"]))
+    bridge = service_bridge(db["service_steps"], db["basic_services"])
     vc = visits_with_car(db, visits)
     lines = vc.join(
         bridge,
@@ -85,8 +84,7 @@ def visit_hours(db, visits: DataFrame | None = None, keep: tuple[str, ...] = ())
     before the join, so the visit table is never fanned out into lines.
     """
     bridge = service_bridge(db["service_steps"], db["basic_services"])
-    per_type = broadcast_if_small(
-        bridge.groupBy("service_type", "maker", "model").agg(
+    per_type = (bridge.groupBy("service_type", "maker", "model").agg(
             F.sum("required_hours").alias("hours")))
     vc = visits_with_car(db, visits)
     j = vc.join(
@@ -109,8 +107,7 @@ def part_use(db, visits: DataFrame | None = None, keep: tuple[str, ...] = ()) ->
     vc = visits_with_car(db, visits)
     mix = vc.groupBy(*keep, "service_type", F.col("car_maker").alias("maker"),
                      F.col("car_model").alias("model")).agg(F.count("*").alias("__visits"))
-    per_visit = broadcast_if_small(
-        service_bridge(db["service_steps"], db["basic_services"])
+    per_visit = (service_bridge(db["service_steps"], db["basic_services"])
         .where(F.col("part_id").isNotNull())
         .groupBy("service_type", "maker", "model", "part_id")
         .agg(F.count("*").alias("__lines"), F.sum("quantity").alias("__units")))

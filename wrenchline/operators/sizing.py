@@ -1,32 +1,10 @@
-"""Broadcast only behind a size check."""
+"""Join keys that spread rows evenly."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Catalogue-derived tables (steps x basic services, parts, types) stay far below
-# this many rows; beyond it the join falls back to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
-
-    The count runs once per distinct plan (a bounded ``limit`` count on the
-    small input, remembered by the plan's semantic hash, so a stream's
-    micro-batches or a job reusing the catalogue do not recount it). A larger
-    input is returned unhinted: Spark plans a shuffle join, and AQE can still
-    broadcast it if its runtime size allows.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
-
 
 def spread_nulls(key: Column, *row: Column) -> Column:
     """A join key for outer joins where null keys never match anything.

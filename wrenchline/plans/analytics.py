@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wrenchline.functions.clock import month_start
 from wrenchline.operators.lines import part_use, service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
-from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import distinct_visits
 
 DEFAULT_AS_OF = dt.date(2016, 11, 5)
@@ -29,8 +28,7 @@ def maintenance_due(db) -> DataFrame:
     """Cars whose mileage reached a maintenance threshold for their model without that visit."""
     types = db["service_types"].where(F.col("base_type").contains("Maintenance")).select(
         F.col("derived_type").alias("service_type"))
-    thresholds = broadcast_if_small(
-        db["service_steps"].where(F.col("mileage_threshold").isNotNull())
+    thresholds = (db["service_steps"].where(F.col("mileage_threshold").isNotNull())
         .join(F.broadcast(types), "service_type", "left_semi")
         .groupBy("service_type", "maker", "model")
         .agg(F.min("mileage_threshold").alias("mileage_threshold")))
@@ -46,7 +44,7 @@ def maintenance_due(db) -> DataFrame:
 
 def repeat_repairs(db, window_days: int = 30, base_type: str = "Repair") -> DataFrame:
     """Repair visits repeating the same diagnosis on the same car within ``window_days``."""
-    types = broadcast_if_small(db["service_types"].where(F.col("base_type") == F.lit(base_type))
+    types = (db["service_types"].where(F.col("base_type") == F.lit(base_type))
                                .select(F.col("derived_type").alias("service_type")))
     repairs = (distinct_visits(db["service_history"])
                .where(F.col("license_plate_number").isNotNull()
@@ -65,7 +63,7 @@ def repeat_repairs(db, window_days: int = 30, base_type: str = "Repair") -> Data
 
 def reorder_suggestions(db) -> DataFrame:
     """Stock rows below their minimum threshold, with the quantity to order."""
-    parts = broadcast_if_small(db["parts"].select(F.col("id").alias("part_id"),
+    parts = (db["parts"].select(F.col("id").alias("part_id"),
                                                   F.col("name").alias("part_name")))
     low = db["center_inventory"].where(
         F.col("current_quantity") < F.col("minimum_inventory_threshold"))
@@ -129,7 +127,7 @@ def warranties_expiring_soon(db, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFra
          .where((F.col("service_date") <= day) & (F.col("expiration_date") >= day)
                 & (F.col("expiration_date") < F.date_add(day, days))))
     cars = db["cars"].select("license_plate_number", "customer_id")
-    parts = broadcast_if_small(db["parts"].select(F.col("id").alias("part_id"),
+    parts = (db["parts"].select(F.col("id").alias("part_id"),
                                                   F.col("name").alias("part_name")))
     return (w.join(cars, "license_plate_number", "inner").join(parts, "part_id", "left")
             .select("customer_id", "license_plate_number", "part_id", "part_name",
@@ -248,7 +246,7 @@ def issue_warranties(db) -> DataFrame:
     month end). Comparing this with the recorded warranty table shows
     warranties that were never recorded or recorded with another expiry.
     """
-    parts = broadcast_if_small(db["parts"].where(F.col("warranty").isNotNull()).select(
+    parts = (db["parts"].where(F.col("warranty").isNotNull()).select(
         F.col("id").alias("part_id"), F.col("warranty").alias("__months")))
     lines = service_lines(db, keep=("license_plate_number", "service_date")).where(
         F.col("service_date").isNotNull())
@@ -278,7 +276,8 @@ def late_order_notices(db, as_of=DEFAULT_ORDERS_AS_OF) -> DataFrame:
     """A notice for each part order delivered late, or still open past its promised date.
 
     Lateness is counted in business days from the promised date to the
-    delivery (or to ``as_of`` for open orders). Exact resends count once.
+    delivery (or to ``as_of`` for open orders), so an order that is late over a
+    weekend only has 0. Exact resends count once.
     """
     o = db["part_orders"].distinct().where(F.col("expected_delivery_date").isNotNull())
     day = F.lit(as_of).cast("date")
@@ -286,7 +285,7 @@ def late_order_notices(db, as_of=DEFAULT_ORDERS_AS_OF) -> DataFrame:
     until = F.coalesce(F.col("actual_delivery_date"), day)
     late = o.withColumn("business_days_late",
                         business_days_between(F.col("expected_delivery_date"), until))
-    late = late.where(F.col("business_days_late") > 0)
+    late = late.where(until > F.col("expected_delivery_date"))
     return late.select(
         F.col("id").alias("order_id"), "source_id", "destination_id", "expected_delivery_date",
         "actual_delivery_date", open_.alias("still_open"), "business_days_late",

@@ -7,50 +7,19 @@ from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start
 from wrenchline.operators.lines import service_bridge, visits_with_car, visit_hours
-from wrenchline.operators.sizing import broadcast_if_small
 
 
-def approx_distinct_cars_per_center_month(db, rsd: float = 0.01,
-                                          exact_below: int = 1000) -> DataFrame:
-    """Distinct cars per (center, month): exact for small groups, HyperLogLog for large ones.
+def approx_distinct_cars_per_center_month(db) -> DataFrame:
+    """Distinct cars per (center, month), counted exactly from distinct plates.
 
-    Rows are first counted per group (one small aggregation). A group with
-    fewer than ``exact_below`` visits cannot hold more distinct cars than that,
-    so it is counted exactly from its distinct plates. Only larger groups get
-    an HLL++ sketch (fixed memory per group, standard error ``rsd``), and any
-    of those estimated below ``exact_below`` is recounted exactly as well, so
-    small counts never carry sketch error.
+    Plates are made distinct before and after one exchange, so a busy center is spread over
+    all tasks and its count stays a plain sum.
     """
     keys = ["service_center_id", "month_start"]
-    v = (db["service_history"].where(F.col("service_date").isNotNull())
-         .select("service_center_id", month_start(F.col("service_date")).alias("month_start"),
-                 "license_plate_number"))
-    sizes = v.groupBy(*keys).agg(F.count("*").alias("__rows"))
-
-    def only(groups: DataFrame) -> DataFrame:
-        g = groups.select(F.col("service_center_id").alias("__c"),
-                          F.col("month_start").alias("__m"))
-        cond = [F.col("service_center_id").eqNullSafe(F.col("__c")),
-                F.col("month_start") == F.col("__m")]
-        return v.join(F.broadcast(g), cond, "left_semi")
-
-    def exact(rows: DataFrame) -> DataFrame:
-        return (rows.where(F.col("license_plate_number").isNotNull()).distinct()
-                .groupBy(*keys).agg(F.count("*").alias("__n")))
-
-    small = sizes.where(F.col("__rows") < exact_below)
-    large = sizes.where(F.col("__rows") >= exact_below)
-    est = only(large).groupBy(*keys).agg(
-        F.approx_count_distinct("license_plate_number", rsd).alias("__n"))
-    low_est = est.where(F.col("__n") < exact_below)
-    counted = exact(only(small.select(*keys).unionByName(low_est.select(*keys))))
-    counts = counted.unionByName(est.where(F.col("__n") >= exact_below))
-    c = counts.select(F.col("service_center_id").alias("__c"), F.col("month_start").alias("__m"),
-                      "__n")
-    return (sizes.join(c, [F.col("service_center_id").eqNullSafe(F.col("__c")),
-                           F.col("month_start") == F.col("__m")], "left")
-            .select(*keys, F.coalesce(F.col("__n"), F.lit(0)).cast("double")
-                    .alias("cars_estimate")))
+    plates = (db["service_history"].where(F.col("service_date").isNotNull())
+              .select("service_center_id", month_start(F.col("service_date")).alias("month_start"),
+                      "license_plate_number").distinct())
+    return plates.groupBy(*keys).agg(F.count("license_plate_number").cast("double").alias("cars_estimate"))
 
 
 def approx_visit_hours_quantiles(db, accuracy: int = 10000) -> DataFrame:
@@ -78,7 +47,7 @@ def approx_frequent_parts(db, share: float = 0.01) -> DataFrame:
               .where(F.col("part_id").isNotNull())
               .groupBy("service_type", "maker", "model", "part_id")
               .agg(F.count("*").alias("__per_visit")))
-    per_part = (mix.join(broadcast_if_small(bridge), ["service_type", "maker", "model"])
+    per_part = (mix.join(bridge, ["service_type", "maker", "model"])
                 .groupBy("part_id").agg(F.sum(F.col("__visits") * F.col("__per_visit"))
                                         .alias("__lines")))
     total = per_part.agg(F.sum("__lines").alias("__total"))

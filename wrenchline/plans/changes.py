@@ -286,8 +286,7 @@ def _business_violations(db: Tables, table: str, batch: DataFrame) -> DataFrame:
     view = db.with_table(table, batch)
     checks = {
         "service_centers": lambda d: V.validate_service_centers(d),
-        "employees": lambda d: V.employee_rules(batch, db["employees"].unionByName(
-            batch.select(*TABLES["employees"].columns))),
+        "employees": lambda d: V.employee_rules(batch, db["employees"]),
         "customers": lambda d: V.customer_rules(batch),
         "cars": lambda d: V.validate_cars(d),
         "parts": lambda d: V.validate_parts(d),

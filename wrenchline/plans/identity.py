@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wrenchline.operators.sizing import broadcast_if_small
-from wrenchline.session import checkpoint_root
+from wrenchline.operators.components import connected_components
 
 
 def name_key(name: Column) -> Column:
@@ -17,8 +16,7 @@ def name_key(name: Column) -> Column:
 
 def resolve_mechanic_names(db) -> DataFrame:
     """Each raw mechanic name on visits with the one employee it can mean, if unique."""
-    staff = broadcast_if_small(
-        db["employees"].where(F.col("name").isNotNull() & F.col("id").isNotNull())
+    staff = (db["employees"].where(F.col("name").isNotNull() & F.col("id").isNotNull())
         .groupBy(name_key(F.col("name")).alias("__key"))
         .agg(F.countDistinct("id").alias("matches"), F.min("id").alias("__only")))
     names = (db["service_history"].where(F.col("mechanic_name").isNotNull())
@@ -51,43 +49,15 @@ def contact_links(customers: DataFrame) -> DataFrame:
         .where(F.col("contact").isNotNull() & F.col("customer_id").isNotNull()).distinct())
 
 
-def linked_groups(edges: DataFrame, checkpoint_every: int = 3,
-                  max_rounds: int = 200) -> DataFrame:
+def linked_groups(edges: DataFrame) -> DataFrame:
     """Connected components of a customer-contact graph as (customer_id, group_id).
 
-    Minimum-label propagation over the bipartite graph: each contact takes the
-    smallest label of its customers, each customer the smallest label of its
-    contacts, and labels then jump to their own label's label (pointer
-    jumping), which shortens long chains quickly. Every step is a grouped
-    aggregation or an equi-join, so no group is collected into one task and no
-    pairs within a contact are emitted. Lineage is cut with reliable
-    checkpoints in the session's checkpoint folder.
+    Every contact links its customers to the smallest of them, so no pairs within a contact
+    are emitted; the links then join up however long their chains are.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("customer_id", "contact").cache()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for i in range(max_rounds):
-        contact_label = (edges.join(labels, "customer_id")
-                         .groupBy("contact").agg(F.min("label").alias("clabel")))
-        proposed = (edges.join(contact_label, "contact")
-                    .groupBy("customer_id").agg(F.min("clabel").alias("plabel")))
-        nxt = (labels.join(proposed, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("plabel", "label"))
-                       .alias("label")))
-        # Pointer jumping: adopt the label of the customer named by the label.
-        hop = nxt.select(F.col("customer_id").alias("__cid"), F.col("label").alias("__hop"))
-        nxt = (nxt.join(hop, F.col("label") == F.col("__cid"), "left")
-               .select("customer_id", F.least("label", F.coalesce("__hop", "label"))
-                       .alias("label")))
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = (nxt.join(labels.withColumnRenamed("label", "__old"), "customer_id")
-                   .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels.unpersist()
-        labels = nxt
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels.withColumnRenamed("label", "group_id")
+    least = edges.groupBy("contact").agg(F.min("customer_id").alias("b"))
+    links = edges.join(least, "contact").select(F.col("customer_id").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
 
 
 def shared_links(links: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start, week_start
 from wrenchline.operators.lines import service_lines, visit_hours
-from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import distinct_visits
 
 DEFAULT_END_DATE = dt.date(2016, 11, 6)
@@ -63,7 +62,7 @@ def avg_mileage_by_center(db) -> DataFrame:
 
 def inventory_levels(db, center_id: str = "S0001") -> DataFrame:
     """One center's stock rows with the part's maker and name."""
-    parts = broadcast_if_small(db["parts"].select(F.col("id").alias("part_id"),
+    parts = (db["parts"].select(F.col("id").alias("part_id"),
                                                   F.col("maker").alias("part_maker"), "name"))
     stock = db["center_inventory"].where(F.col("service_center_id") == F.lit(center_id))
     return stock.join(parts, "part_id", "inner").select(
@@ -73,8 +72,7 @@ def inventory_levels(db, center_id: str = "S0001") -> DataFrame:
 
 def repair_triples(db, base_type: str = "Repair") -> DataFrame:
     """Distinct (plate, visit date, part) of lines of visits whose type has ``base_type``."""
-    types = broadcast_if_small(
-        db["service_types"].where(F.col("base_type") == F.lit(base_type))
+    types = (db["service_types"].where(F.col("base_type") == F.lit(base_type))
         .select(F.col("derived_type").alias("service_type")))
     visits = db["service_history"].join(types, "service_type", "left_semi")
     lines = service_lines(db, visits, keep=("license_plate_number", "service_date"))
@@ -103,11 +101,10 @@ def monthly_warrantied_repairs(db, base_type: str = "Repair") -> DataFrame:
     keys = ["license_plate_number", "service_date", "part_id"]
     reach = (db["warranty_history"].where(F.col("expiration_date").isNotNull())
              .groupBy(*keys).agg(F.max("expiration_date").alias("expiration_date")))
-    triples = repair_triples(db, base_type).join(reach, keys, "inner").where(
-        F.col("expiration_date") >= F.col("service_date"))
+    triples = repair_triples(db, base_type).join(reach, keys, "inner")
     first = F.add_months(month_start(F.col("service_date")), 1)
     past_last = F.add_months(month_start(F.col("expiration_date")), 2)
-    deltas = (triples.select(F.explode(F.array(
+    deltas = (triples.where(first < past_last).select(F.explode(F.array(
         F.struct(first.alias("m"), F.lit(1).alias("d")),
         F.struct(past_last.alias("m"), F.lit(-1).alias("d")))).alias("e"))
         .groupBy(F.col("e.m").alias("month_start")).agg(F.sum("e.d").alias("delta")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrenchline.operators.lines import part_use, visit_hours
-from wrenchline.operators.sizing import broadcast_if_small
 from wrenchline.operators.visits import top_with_ties
 
 
@@ -46,7 +45,7 @@ def most_used_parts(db, center_id: str = "S0001") -> DataFrame:
     then summed per (name, maker) of the part.
     """
     visits = db["service_history"].where(F.col("service_center_id") == F.lit(center_id))
-    parts = broadcast_if_small(db["parts"].select(F.col("id").alias("part_id"),
+    parts = (db["parts"].select(F.col("id").alias("part_id"),
                                                   F.col("name").alias("part_name"), "maker"))
     counts = (part_use(db, visits).join(parts, "part_id", "inner")
               .groupBy("part_name", "maker").agg(F.sum("lines").alias("highest_car_count")))
@@ -55,8 +54,7 @@ def most_used_parts(db, center_id: str = "S0001") -> DataFrame:
 
 def most_repaired_models(db, base_type: str = "Repair") -> DataFrame:
     """(maker, model) with the most visits of types of ``base_type``, ties kept."""
-    types = broadcast_if_small(
-        db["service_types"].where(F.col("base_type") == F.lit(base_type))
+    types = (db["service_types"].where(F.col("base_type") == F.lit(base_type))
         .select(F.col("derived_type").alias("service_type")))
     # Visits are counted per plate first (distinct ids: rows sharing an id are
     # resends), so only one row per car meets the car table.
@@ -72,8 +70,7 @@ def most_repaired_models(db, base_type: str = "Repair") -> DataFrame:
 
 def best_stock_source(db, part_name: str = "Air Filter") -> DataFrame:
     """Centers holding ``part_name`` with the shortest window, then the largest stock; ties kept."""
-    parts = broadcast_if_small(
-        db["parts"].where(F.col("name") == F.lit(part_name))
+    parts = (db["parts"].where(F.col("name") == F.lit(part_name))
         .select(F.col("id").alias("part_id"), F.col("name").alias("part_name"),
                 F.col("maker").alias("part_maker")))
     stock = db["center_inventory"].join(parts, "part_id", "inner")

@@ -21,7 +21,7 @@ m AS (SELECT customer_id, MAX(service_date) AS d FROM lv GROUP BY customer_id),
 chosen AS (SELECT lv.* FROM lv JOIN m ON lv.customer_id = m.customer_id AND lv.service_date = m.d),
 pl AS (SELECT p.* FROM priced p JOIN chosen c ON c.id = p.service_id),
 pool AS (SELECT customer_id, service_date,
-           SUM(labor_cost + CASE WHEN price IS NULL OR quantity IS NULL THEN NULL WHEN covered_same THEN 0 ELSE CAST(price AS BIGINT) * quantity END) AS cost,
+           SUM(labor_cost + CASE WHEN covered_same THEN 0 ELSE CAST(price AS BIGINT) * quantity END) AS cost,
            SUM(required_hours) AS hours
          FROM pl GROUP BY customer_id, service_date)
 SELECT c.id AS service_id, c.service_date,

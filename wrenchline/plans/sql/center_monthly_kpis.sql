@@ -9,8 +9,7 @@ lines AS (
        AND ((s.maker IS NULL AND s.model IS NULL) OR (s.maker = c.maker AND s.model = c.model))
   JOIN basic_services b ON b.name = s.basic_service AND b.maker = c.maker AND b.model = c.model), priced AS (
   SELECT l.*, CASE l.labor_charge_type WHEN 'low' THEN 50 WHEN 'high' THEN 65 END * l.required_hours
-    + CASE WHEN p.price IS NULL OR l.quantity IS NULL THEN NULL
-           WHEN EXISTS (SELECT 1 FROM warranty_history w WHERE w.part_id = l.part_id
+    + CASE WHEN EXISTS (SELECT 1 FROM warranty_history w WHERE w.part_id = l.part_id
                         AND w.service_date < l.service_date AND l.service_date <= w.expiration_date) THEN 0
            ELSE CAST(p.price AS BIGINT) * l.quantity END AS line_cost
   FROM lines l JOIN parts p ON p.id = l.part_id WHERE l.labor_charge_type IN ('low', 'high')),

@@ -9,4 +9,4 @@ SELECT id AS order_id, source_id, destination_id, expected_delivery_date, actual
        printf('Order %s of %s %s from %s is %d business days late%s', id, coalesce(maker, ''), coalesce(part, ''),
               coalesce(source_id, 'unknown source'), business_days_late,
               CASE WHEN actual_delivery_date IS NULL THEN ' and not yet delivered' ELSE '' END) AS order_message
-FROM d WHERE business_days_late > 0
+FROM d WHERE until > expected_delivery_date

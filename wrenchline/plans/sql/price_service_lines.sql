@@ -17,7 +17,7 @@ lines AS (
   FROM lines l JOIN parts p ON p.id = l.part_id
   WHERE l.labor_charge_type IN ('low', 'high'))
 SELECT service_id, basic_service, part_id, labor_cost,
-  CASE WHEN price IS NULL OR quantity IS NULL THEN NULL WHEN covered_any THEN 0 ELSE CAST(price AS BIGINT) * quantity END AS part_cost,
-  labor_cost + CASE WHEN price IS NULL OR quantity IS NULL THEN NULL WHEN covered_any THEN 0 ELSE CAST(price AS BIGINT) * quantity END AS line_cost,
+  CASE WHEN covered_any THEN 0 ELSE CAST(price AS BIGINT) * quantity END AS part_cost,
+  labor_cost + CASE WHEN covered_any THEN 0 ELSE CAST(price AS BIGINT) * quantity END AS line_cost,
   covered_any AS covered
 FROM priced

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wrenchline.functions import patterns as P
-from wrenchline.operators.sizing import broadcast_if_small, spread_nulls
+from wrenchline.operators.sizing import spread_nulls
 from wrenchline.schema import REFERENCES, TABLES
 
 VIOLATION_SCHEMA = StructType([
@@ -153,22 +153,25 @@ def validate_service_centers(db) -> DataFrame:
 
 def employee_rules(employees: DataFrame, incumbents: DataFrame | None = None,
                    staff_domain: str = P.DEFAULT_STAFF_DOMAIN) -> DataFrame:
-    """Staff rules over ``employees``; role clashes are judged against ``incumbents``.
+    """Staff rules over ``employees``.
 
-    ``incumbents`` defaults to ``employees`` itself (a table-wide audit). A
-    manager or receptionist breaks the role rule when another holder of that
-    role at the same center has a smaller id.
+    A manager or receptionist breaks the role rule when another holder of that
+    role at the same center has a smaller id, or when ``incumbents``, the staff
+    already employed, hold the role there, whatever their ids.
     """
-    pool = employees if incumbents is None else incumbents
     firsts = []
     for role in ("Manager", "Receptionist"):
+        pool = employees.select("service_center_id", "role", "id")
+        if incumbents is not None:
+            # An empty id is smaller than any other.
+            pool = pool.unionByName(incumbents.select("service_center_id", "role", F.lit("").alias("id")))
         firsts.append(
             pool.where(F.col("service_center_id").isNotNull()
                        & F.col("role").contains(role))
             .groupBy("service_center_id").agg(F.min("id").alias(f"__first_{role}")))
     e = employees
     for f in firsts:
-        e = e.join(broadcast_if_small(f), "service_center_id", "left")
+        e = e.join(f, "service_center_id", "left")
     email, phone, role = F.col("email_address"), F.col("phone_number"), F.col("role")
     is_mgr = role.contains("Manager")
     is_rcp = role.contains("Receptionist")
@@ -228,7 +231,7 @@ def validate_catalogue(db) -> DataFrame:
         ("negative_quantity", F.col("quantity") < 0, F.col("quantity")),
         ("labor_type", labor.isNotNull() & ~labor.isin(*P.LABOR_TYPES), labor),
     ])
-    types = broadcast_if_small(db["service_types"].select(
+    types = (db["service_types"].select(
         F.col("derived_type").alias("__dt"), F.col("base_type").alias("__bt"),
         F.lit(True).alias("__known")))
     steps = db["service_steps"].join(types, F.col("service_type") == F.col("__dt"), "left")
@@ -254,7 +257,7 @@ def validate_center_inventory(db) -> DataFrame:
 
 def staff_names(db) -> DataFrame:
     """Distinct employee names (any role or center), sized for a broadcast."""
-    return broadcast_if_small(db["employees"].where(F.col("name").isNotNull())
+    return (db["employees"].where(F.col("name").isNotNull())
                               .select(F.col("name").alias("__staff")).distinct())
 
 
@@ -277,11 +280,10 @@ def warranty_rules(warranties: DataFrame, db) -> DataFrame:
     Visit days are reduced to distinct dates (bounded by the calendar) before
     the join, so the large visit table is only aggregated, never joined.
     """
-    parts = broadcast_if_small(db["parts"].select(F.col("id").alias("__pid"),
+    parts = (db["parts"].select(F.col("id").alias("__pid"),
                                                   F.col("warranty").alias("__months")))
-    days = broadcast_if_small(
-        db["service_history"].where(F.col("service_date").isNotNull())
-        .select(F.col("service_date").alias("__day")).distinct(), 5_000_000)
+    days = (db["service_history"].where(F.col("service_date").isNotNull())
+        .select(F.col("service_date").alias("__day")).distinct())
     w = (warranties.join(parts, F.col("part_id") == F.col("__pid"), "left")
          .join(days, F.col("service_date") == F.col("__day"), "left"))
     ok = (F.col("__months").isNotNull() & F.col("__day").isNotNull()
@@ -297,7 +299,7 @@ def validate_warranties(db) -> DataFrame:
 
 
 def order_rules(orders: DataFrame, db) -> DataFrame:
-    parts = broadcast_if_small(db["parts"].select(F.col("maker").alias("__pm"),
+    parts = (db["parts"].select(F.col("maker").alias("__pm"),
                                                   F.col("name").alias("__pn"),
                                                   F.lit(True).alias("__part_known")).distinct())
     o = orders.join(parts, (F.col("maker") == F.col("__pm")) & (F.col("part") == F.col("__pn")),

@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). When neither is set, a folder under the SQL
-    warehouse is used and registered as the checkpoint directory.
+    checkpoint directory). When neither is set, a local session uses a folder
+    under the SQL warehouse; a cluster must name one, since executors share no disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wrenchline_work"
     sc.setCheckpointDir(configured)
@@ -59,25 +61,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2,
-                           minimum: int = 8) -> int:
-    """Initial shuffle partitions for an input of ``input_bytes``.
+def shuffle_partitions_for(shuffled_bytes: int, cores: int, least: int = 128 * 1024 ** 2,
+                           most: int = 1024 ** 3) -> int:
+    """Initial shuffle partitions for ``shuffled_bytes`` on ``cores``.
 
-    AQE merges small shuffle partitions but cannot split large ones (except
-    skewed join partitions), so the starting count must cover the largest
-    shuffle: about one partition per ``target_bytes`` of input. At 100 TB that
-    is roughly 800,000; on a laptop it stays at ``minimum``.
+    About one partition per ``least`` bytes while that gives at most twenty waves of tasks;
+    beyond it partitions grow, up to ``most`` bytes, since every further one adds a block to
+    each map task's output. At 100 TB on 4,000 cores that is about 93,000.
     """
-    return max(minimum, -(-int(input_bytes) // target_bytes))
+    fine, coarse = -(-int(shuffled_bytes) // least), -(-int(shuffled_bytes) // most)
+    return max(cores, coarse, min(fine, 20 * cores))
 
 
-def cluster_conf(input_bytes: int) -> dict[str, str]:
-    """Settings for a cluster run over ``input_bytes`` of tables (pass to ``build_session``)."""
-    n = shuffle_partitions_for(input_bytes)
-    return {
-        "spark.sql.shuffle.partitions": str(n),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
-    }
+def cluster_conf(shuffled_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a cluster run whose largest shuffle moves ``shuffled_bytes`` (pass to ``build_session``)."""
+    n = str(shuffle_partitions_for(shuffled_bytes, cores))
+    return {"spark.sql.shuffle.partitions": n, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n}
 
 
 _shipped: set[str] = set()

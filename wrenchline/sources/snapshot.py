@@ -18,17 +18,22 @@ from wrenchline.sources.tables import Tables, read_table, table_path
 MANIFEST = "_manifest"
 
 
-def write_snapshot(db: Tables, path: str, names: Iterable[str] | None = None) -> DataFrame:
+def write_snapshot(db: Tables, path: str, names: Iterable[str] | None = None,
+                   expected: dict[str, int] | None = None) -> DataFrame:
     """Write tables into the new folder ``path`` and return (table_name, row_count).
 
     Counts come from the written files (Parquet footers), so they state what
-    the snapshot holds. Fails if a table folder already exists.
+    the snapshot holds. Fails if a table folder already exists, or before the
+    manifest is written if the counts differ from ``expected``.
     """
     spark = db.spark
     names = list(names or TABLES)
     for name in names:
         db[name].write.mode("errorifexists").parquet(table_path(path, name))
     counts = [(n, spark.read.parquet(table_path(path, n)).count()) for n in names]
+    bad = {n: (expected[n], c) for n, c in counts if expected and expected[n] != c}
+    if bad:
+        raise RuntimeError(f"row counts differ between read and written tables: {bad}")
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{path.rstrip('/')}/{MANIFEST}")
     return manifest
@@ -56,9 +61,5 @@ def load_snapshot(spark: SparkSession, source_root: str, target: str) -> DataFra
     """
     frames = {n: read_table(spark, source_root, n, strict=True) for n in TABLES}
     read_counts = {n: df.count() for n, df in frames.items()}
-    manifest = write_snapshot(Tables(spark, None, frames), target)
-    written = {r["table_name"]: r["row_count"] for r in manifest.collect()}
-    bad = {n: (read_counts[n], written.get(n)) for n in TABLES if read_counts[n] != written.get(n)}
-    if bad:
-        raise RuntimeError(f"row counts differ between read and written tables: {bad}")
+    write_snapshot(Tables(spark, None, frames), target, expected=read_counts)
     return spark.read.json(f"{target.rstrip('/')}/{MANIFEST}", schema="table_name string, row_count bigint")
