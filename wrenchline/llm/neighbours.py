@@ -42,7 +42,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     own = F.array(F.struct(F.col("part"), F.lit(False).alias("extra")))
     copies = F.transform(F.coalesce("targets", F.array().cast("array<int>")),
                          lambda t: F.struct(t.alias("part"), F.lit(True).alias("extra")))
-    placed = (source.join(targets, "id", "left")
+    # At most MOST_RANGES small rows, so the texts stay where they are until they move to their range.
+    placed = (source.join(F.broadcast(targets), "id", "left")
               .select("id", "text", F.explode(F.concat(own, copies)).alias("to")).select("id", "text", "to.*"))
     order = Window.partitionBy("part").orderBy("extra", F.desc("id"), F.xxhash64("text"))
     return placed.select("part", "extra", F.row_number().over(order).alias("place"), "id", "text",
