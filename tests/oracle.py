@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from wrenchline.schema import TABLES
+from wrenchline.schema import ALL_TABLES
 
 
 def data_dir(sf: str) -> str:
@@ -18,7 +18,7 @@ def data_dir(sf: str) -> str:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in ALL_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -22,5 +22,5 @@ def test_a_stored_manager_blocks_a_new_one_with_a_smaller_id(spark):
     db = make_db(spark, employees=[person | {"id": "500000000"}])
     new = make_db(spark, employees=[person | {"id": "100000000"}, person | {"id": "100000001", "service_center_id": "S0002"},
                                     person | {"id": "100000002", "service_center_id": "S0002"}])
-    broken = validation.employee_rules(new["employees"], db["employees"]).where("rule = 'second_manager'")
+    broken = validation.employee_rules(new["employees"], db["employees"]).where("broken.rule = 'second_manager'")
     assert broken.count() == 2

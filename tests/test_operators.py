@@ -218,11 +218,11 @@ def test_location_distributor_and_notice_rules(spark):
                               dict(id="O0002", source_id="Q12", destination_id=None)])
     got = sorted((r.table_name, r.rule) for r in validation.validate_locations(db).collect())
     assert got == [("part_orders", "source_id_format"), ("service_centers", "location_format")]
-    stock = spark.createDataFrame([("Mk", "P0001", "D0001", -1), ("Mk", "P0002", "D0001", None)],
-                                  "maker string, part_id string, distributor_id string, "
-                                  "delivery_window int")
-    assert [r.rule for r in validation.distributor_stock_rules(stock).collect()] == [
-        "negative_window"]
+    stock = [("Mk", "P0001", "D0001", -1), ("Mk", "P0001", "D0001", None), ("Mk", "P0009", "D0001", 2),
+             ("Mk", "P0001", "D0009", 2)]
+    db = make_db(spark, distributors=[("D0001", "One")], parts=[dict(id="P0001")], distributor_inventory=stock)
+    assert sorted((r.rule, r.value) for r in validation.validate_distributor_stock(db).collect()) == [
+        ("missing_distributors", "D0009"), ("missing_parts", "P0009"), ("negative_window", "-1")]
     notices = spark.createDataFrame([("N0001",), ("M1",)], "id string")
     assert [r.value for r in validation.notification_rules(notices).collect()] == ["M1"]
 

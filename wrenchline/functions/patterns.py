@@ -36,9 +36,6 @@ PART = r"P\d{4}"
 VISIT = r"H\d{4}"
 ORDER = r"O\d{4}"
 NOTICE = r"N\d{4}"
-# Stricter visit id used when ingesting the visit feed: H and exactly twelve digits.
-VISIT_FEED_ID = r"^H\d{12}$"
-
 # Staff email domain; the dot is a regex wildcard as in the original rule.
 DEFAULT_STAFF_DOMAIN = "crew.example"
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrenchline.functions import patterns as P
+from wrenchline.operators.sizing import spread_nulls
 from wrenchline.plans import validation as V
 from wrenchline.schema import EXTRA_RESTRICTS, REFERENCES, TABLES, Reference
 from wrenchline.sources.tables import Tables
@@ -31,6 +32,8 @@ class ChangeResult:
     report: DataFrame
     accepted: bool
     changed: tuple[str, ...] = ()
+    # Batch rows that break a rule, with the rule; never a secret.
+    rejected: DataFrame | None = None
 
 
 def _first_rule(rules: list[tuple[str, Column]]) -> Column:
@@ -43,72 +46,58 @@ def _first_rule(rules: list[tuple[str, Column]]) -> Column:
 
 def _flag(df: DataFrame, keys: list[str], other: DataFrame, other_keys: list[str],
           flag: str) -> DataFrame:
-    """Add boolean ``flag``: a row of ``other`` has these key values (exact)."""
+    """Add boolean ``flag``: a row of ``other`` has these key values (exact; null matches nothing)."""
     o = other.select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(other_keys)]).distinct()
     o = o.withColumn(flag, F.lit(True))
-    cond = [F.col(k) == F.col(f"__o{i}") for i, k in enumerate(keys)]
+    row = [F.col(c) for c in df.columns]
+    cond = [spread_nulls(F.col(k), *row) == F.col(f"__o{i}").cast("string") for i, k in enumerate(keys)]
     return (df.join(o, cond, "left").drop(*[f"__o{i}" for i in range(len(keys))])
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def _batch_key_flags(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Flags ``__in_table`` (key already stored) and ``__batch_n`` (rows per key in batch)."""
-    counts = batch.groupBy(*key).agg(F.count("*").alias("__batch_n"))
-    counts = counts.select(*[F.col(k).alias(f"__c{i}") for i, k in enumerate(key)], "__batch_n")
-    b = batch.join(counts, [F.col(k).eqNullSafe(F.col(f"__c{i}")) for i, k in enumerate(key)],
-                   "left").drop(*[f"__c{i}" for i in range(len(key))])
-    return _flag(b, key, table, key, "__in_table")
+def _repeated(batch: DataFrame, key: list[str]) -> DataFrame:
+    """Key values that several rows of the batch hold."""
+    return batch.groupBy(*key).agg(F.count("*").alias("__n")).where("__n > 1").select(*key)
 
 
-def _decide(checked: DataFrame, mode: str, report_cols: list[str]) -> tuple[DataFrame, bool]:
-    """Report rows (report_cols, rule, accepted) and whether anything is accepted."""
-    checked = checked.cache()
-    clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
-    if mode == QUARANTINE:
-        accepted = F.col("rule").isNull()
-    else:
-        accepted = F.lit(clean)
-    report = checked.select(*report_cols, "rule", accepted.alias("accepted"))
-    return report, clean or mode == QUARANTINE
+def _batch_key_flags(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Flags ``__in_table`` (key already stored) and ``__twice`` (key repeated in the batch)."""
+    flagged = _flag(batch, key, _repeated(batch, key), key, "__twice")
+    return _flag(flagged, key, table, key, "__in_table")
 
 
-def _append(db: Tables, table: str, checked: DataFrame, report: DataFrame,
-            any_accepted: bool) -> Tables:
-    cols = list(TABLES[table].columns)
-    if not any_accepted:
-        return db
-    good = checked.join(report.where("accepted").select(F.col("__row").alias("__ok")),
-                        F.col("__row") == F.col("__ok"), "left_semi")
-    return db.with_table(table, db[table].unionByName(good.select(*cols)))
+def _append(db: Tables, table: str, checked: DataFrame, mode: str) -> ChangeResult:
+    """Append the accepted rows of ``checked``, whose ``rule`` names what a row breaks."""
+    checked, cols = checked.cache(), list(TABLES[table].columns)
+    clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
+    accepted = F.col("rule").isNull() if mode == QUARANTINE else F.lit(clean)
+    report = checked.select(*TABLES[table].key, "rule", accepted.alias("accepted"))
+    some = clean or mode == QUARANTINE
+    good = checked.where(accepted).select(*cols)
+    tables = db.with_table(table, db[table].unionByName(good)) if some else db
+    return ChangeResult(tables, report, some, (table,),
+                        checked.where(F.col("rule").isNotNull()).select(*cols, "rule"))
 
 
 def _reference_rules(batch: DataFrame, db: Tables, table: str) -> tuple[DataFrame, list]:
     """Flags and rules for every reference the table holds (non-null, no parent)."""
     rules = []
     for i, ref in enumerate([r for r in REFERENCES if r.child == table]):
-        flag = f"__ref{i}"
-        parent = db[ref.parent] if ref.parent != table else db[table].unionByName(batch.select(
-            *TABLES[table].columns))
-        batch = _flag(batch, list(ref.columns), parent, list(ref.parent_columns), flag)
+        batch = _flag(batch, list(ref.columns), db[ref.parent], list(ref.parent_columns), f"__ref{i}")
         known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
-        rules.append((f"missing_{ref.parent}", known & ~F.col(flag)))
+        rules.append((f"missing_{ref.parent}", known & ~F.col(f"__ref{i}")))
     return batch, rules
 
 
-def _with_row_id(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("__row", F.monotonically_increasing_id())
-
-
 def schedule_services(db: Tables, visits: DataFrame, mode: str = REJECT) -> ChangeResult:
     """Append new visits after id, mechanic, required-field, key and reference checks.
 
     Report: one row per batch row (id, rule, accepted). Cars, stock and
     warranties are not touched.
     """
-    b = _with_row_id(visits.select(*TABLES["service_history"].columns))
+    b = visits.select(*TABLES["service_history"].columns)
     b = _batch_key_flags(b, db["service_history"], ["id"])
-    names = V.staff_names(db)
-    b = b.join(names, F.col("mechanic_name") == F.col("__staff"), "left")
+    b = _flag(b, ["mechanic_name"], db["employees"], ["name"], "__on_staff")
     refs = [Reference("service_history", ("license_plate_number",), "cars",
                       ("license_plate_number",)),
             Reference("service_history", ("customer_id",), "customers", ("id",)),
@@ -121,22 +110,19 @@ def schedule_services(db: Tables, visits: DataFrame, mode: str = REJECT) -> Chan
                           F.col(ref.columns[0]).isNotNull() & ~F.col(f"__ref{i}")))
     rule = _first_rule([
         ("id_format", ~F.col("id").rlike(P.VISIT)),
-        ("unknown_mechanic", F.col("__staff").isNull()),
+        ("unknown_mechanic", ~F.col("__on_staff")),
         ("required_missing", F.col("service_date").isNull() & F.col("starting_time").isNull()
          & F.col("mechanic_name").isNull()),
         ("null_key", F.col("id").isNull()),
-        ("duplicate_key", F.col("__in_table") | (F.col("__batch_n") > 1)),
+        ("duplicate_key", F.col("__in_table") | F.col("__twice")),
         *ref_rules,
     ])
-    checked = b.withColumn("rule", rule)
-    report, any_ok = _decide(checked, mode, ["__row", "id"])
-    new_db = _append(db, "service_history", checked, report, any_ok)
-    return ChangeResult(new_db, report.drop("__row"), any_ok, ("service_history",))
+    return _append(db, "service_history", b.withColumn("rule", rule), mode)
 
 
 def place_orders(db: Tables, orders: DataFrame, mode: str = REJECT) -> ChangeResult:
     """Append part orders after id, part, quantity, required, key and location checks."""
-    b = _with_row_id(orders.select(*TABLES["part_orders"].columns))
+    b = orders.select(*TABLES["part_orders"].columns)
     b = _batch_key_flags(b, db["part_orders"], ["id"])
     b = _flag(b, ["maker", "part"], db["parts"], ["maker", "name"], "__part_known")
     b = _flag(b, ["destination_id"], db["service_centers"], ["id"], "__dest_known")
@@ -149,15 +135,12 @@ def place_orders(db: Tables, orders: DataFrame, mode: str = REJECT) -> ChangeRes
          & F.col("expected_delivery_date").isNull() & F.col("part").isNull()
          & F.col("quantity").isNull()),
         ("null_key", F.col("id").isNull()),
-        ("duplicate_key", F.col("__in_table") | (F.col("__batch_n") > 1)),
+        ("duplicate_key", F.col("__in_table") | F.col("__twice")),
         ("missing_service_centers", F.col("destination_id").isNotNull() & ~F.col("__dest_known")),
         ("unknown_source", F.col("source_id").isNotNull() & ~F.col("__src_center")
          & ~F.col("source_id").rlike(P.DISTRIBUTOR)),
     ])
-    checked = b.withColumn("rule", rule)
-    report, any_ok = _decide(checked, mode, ["__row", "id"])
-    new_db = _append(db, "part_orders", checked, report, any_ok)
-    return ChangeResult(new_db, report.drop("__row"), any_ok, ("part_orders",))
+    return _append(db, "part_orders", b.withColumn("rule", rule), mode)
 
 
 PROFILE_FIELDS = ("name", "address", "email_address", "phone_number")
@@ -179,10 +162,10 @@ def _profile_update(db: Tables, table: str, changes: DataFrame, email_pattern: s
     twice = ch.groupBy("id").agg(F.count("*").alias("__n")).where("__n > 1")
     problems = [V._violations(twice, table, F.lit("duplicate_change"), F.col("id"))]
     email, phone = F.col("email_address"), F.col("phone_number")
-    problems.append(V.first_broken(ch, table, [
+    problems.append(V.report(V.flag_first(ch, [
         ("email_format", V.not_found(email, email_pattern), email),
         ("phone_format", V.not_found(phone, P.PHONE), phone),
-    ]))
+    ]), table))
     new_table = _apply_profiles(db[table], ch)
     if unique_email:
         changed_ids = ch.select(F.col("id").alias("__changed")).distinct()
@@ -194,7 +177,7 @@ def _profile_update(db: Tables, table: str, changes: DataFrame, email_pattern: s
     violations = reduce(lambda a, b: a.unionByName(b), problems).cache()
     ok = violations.limit(1).count() == 0
     new_db = db.with_table(table, new_table) if ok else db
-    return ChangeResult(new_db, violations, ok, (table,) if ok else ())
+    return ChangeResult(new_db, violations, ok, (table,), violations)
 
 
 def update_customer_profiles(db: Tables, changes: DataFrame) -> ChangeResult:
@@ -250,63 +233,106 @@ def update_passwords(credentials: DataFrame, changes: DataFrame, kind: str,
     return new, violations, True
 
 
+def replace_customer_passwords(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace stored passwords by customer id; each change stands or falls alone.
+
+    Both frames hold (customer_id, password). A change without a valid password,
+    or one of several for an id, is rejected; one for an id without a stored
+    password changes nothing. Returns (new table, report, rejected ids with their
+    rule); the report has one row per stored row and shows only lengths.
+    """
+    ch = _flag(changes, ["customer_id"], _repeated(changes, ["customer_id"]), ["customer_id"], "__twice")
+    valid = F.coalesce(F.col("password").rlike(P.CUSTOMER_SECRET), F.lit(False))
+    ch = ch.withColumn("rule", _first_rule([("password_format", ~valid), ("duplicate_change", F.col("__twice"))]))
+    good = ch.where(F.col("rule").isNull()).select("customer_id", F.col("password").alias("__new"))
+    joined = stored.join(good, "customer_id", "left")
+    new = joined.select("customer_id", F.coalesce("__new", "password").alias("password"))
+    report = joined.select("customer_id", F.col("__new").isNotNull().alias("replaced"),
+                           F.length(F.coalesce("__new", "password")).alias("password_length"))
+    return new, report, ch.where(F.col("rule").isNotNull()).select("customer_id", "rule")
+
+
+def _business_rules(db: Tables, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` marked with the first business rule of their table that they break."""
+    marked = {
+        "service_centers": lambda: V.center_rules(rows),
+        "employees": lambda: V.employee_rules(rows, db["employees"]),
+        "customers": lambda: V.customer_rules(rows),
+        "cars": lambda: V.car_rules(rows),
+        "parts": lambda: V.part_rules(rows),
+        "basic_services": lambda: V.basic_service_rules(rows),
+        "service_steps": lambda: V.step_rules(rows, db),
+        "center_inventory": lambda: V.center_stock_rules(rows),
+        "service_history": lambda: V.visit_rules(rows, db),
+        "warranty_history": lambda: V.warranty_rules(rows, db),
+        "part_orders": lambda: V.order_rules(rows, db),
+    }
+    found = marked[table]() if table in marked else rows.withColumn("broken", F.expr("named_struct('rule', string(null))"))
+    return found.select(*rows.columns, F.col("broken.rule").alias("__business"))
+
+
 def append_validated(db: Tables, table: str, rows: DataFrame, mode: str = REJECT) -> ChangeResult:
-    """Checked append to any table: business rules, required group, key and references.
+    """Checked append to any table: business rules, required group, key, unique emails, references.
 
     Report: one row per batch row with the table's key, the first rule it
-    breaks (business rules, then required fields, then key, then references)
-    and whether it is accepted.
+    breaks, in that order, and whether it is accepted.
     """
     spec = TABLES[table]
-    cols = list(spec.columns)
-    b = _with_row_id(rows.select(*cols))
     key = list(spec.key)
-    business = _business_violations(db, table, b)
-    first_business = (business.groupBy("__row").agg(F.min_by("rule", "__order").alias("__biz")))
-    b = b.join(first_business, "__row", "left")
+    b = _business_rules(db, table, rows.select(*spec.columns))
     b = _batch_key_flags(b, db[table], key)
-    b, ref_rules = _reference_rules(b, db, table)
     must = [k for k in key if k not in spec.nullable_key]
-    rules = [("__business", F.col("__biz").isNotNull())]
+    rules = []
     if spec.required:
         rules.append(("required_missing",
                       reduce(lambda x, y: x & y, [F.col(c).isNull() for c in spec.required])))
     rules.append(("null_key", reduce(lambda x, y: x | y, [F.col(k).isNull() for k in must])))
-    rules.append(("duplicate_key", F.col("__in_table") | (F.col("__batch_n") > 1)))
-    rules.extend(ref_rules)
-    rule = _first_rule(rules)
-    checked = b.withColumn("rule", F.when(rule == "__business", F.col("__biz")).otherwise(rule))
-    report, any_ok = _decide(checked, mode, ["__row", *key])
-    new_db = _append(db, table, checked, report, any_ok)
-    return ChangeResult(new_db, report.drop("__row"), any_ok, (table,))
-
-
-def _business_violations(db: Tables, table: str, batch: DataFrame) -> DataFrame:
-    """(__row, rule, __order) of the batch's business-rule breaks; the first is reported."""
-    view = db.with_table(table, batch)
-    checks = {
-        "service_centers": lambda d: V.validate_service_centers(d),
-        "employees": lambda d: V.employee_rules(batch, db["employees"]),
-        "customers": lambda d: V.customer_rules(batch),
-        "cars": lambda d: V.validate_cars(d),
-        "parts": lambda d: V.validate_parts(d),
-        "basic_services": lambda d: V.validate_catalogue(d).where(
-            F.col("table_name") == "basic_services"),
-        "service_steps": lambda d: V.validate_catalogue(d).where(
-            F.col("table_name") == "service_steps"),
-        "center_inventory": lambda d: V.validate_center_inventory(d),
-        "service_history": lambda d: V.visit_rules(batch, db),
-        "warranty_history": lambda d: V.warranty_rules(batch, db),
-        "part_orders": lambda d: V.order_rules(batch, db),
-    }
-    if table not in checks:
-        return batch.select("__row", F.lit(None).cast("string").alias("rule"),
-                            F.lit(0).alias("__order")).where(F.lit(False))
-    found = checks[table](view)
-    # Map violations back to batch rows by key (the key is reported in row_key).
-    bk = batch.select("__row", V.row_key(table).alias("__rk"))
-    return (found.join(bk, F.col("row_key").eqNullSafe(F.col("__rk")))
-            .select("__row", "rule", F.lit(0).alias("__order")))
+    rules.append(("duplicate_key", F.col("__in_table") | F.col("__twice")))
+    if table == "customers":
+        b, taken = _taken_emails(b, db)
+        rules.append(("duplicate_email", taken))
+    b, ref_rules = _reference_rules(b, db, table)
+    rule = F.coalesce(F.col("__business"), _first_rule(rules + ref_rules))
+    return _append(db, table, b.withColumn("rule", rule), mode)
+
+
+def _taken_emails(batch: DataFrame, db: Tables) -> tuple[DataFrame, Column]:
+    """The batch with flags, and whether a stored customer or another batch row has a row's email."""
+    email = ["email_address"]
+    b = _flag(batch, email, _repeated(batch, email), email, "__email_twice")
+    b = _flag(b, email, db["customers"], email, "__email_stored")
+    return b, F.col("__email_twice") | F.col("__email_stored")
+
+
+def register_customers(db: Tables, newcomers: DataFrame, mode: str = QUARANTINE) -> ChangeResult:
+    """Append customers with their passwords; ``newcomers`` has the customer columns and ``password``.
+
+    Ids must be new among customers and stored passwords, emails unique, and
+    every customer needs a valid password. Neither the report nor the rejected
+    rows show one.
+    """
+    spec = TABLES["customers"]
+    b = V.customer_rules(newcomers.select(*spec.columns, "password"))
+    b = _batch_key_flags(b, db["customers"], ["id"])
+    b = _flag(b, ["id"], db["customer_passwords"], ["customer_id"], "__has_password")
+    b, taken = _taken_emails(b, db)
+    b = _flag(b, ["service_center_id"], db["service_centers"], ["id"], "__center_known")
+    rule = F.coalesce(F.col("broken.rule"), _first_rule([
+        ("required_missing", reduce(lambda x, y: x & y, [F.col(c).isNull() for c in PROFILE_FIELDS])),
+        ("null_id", F.col("id").isNull()),
+        ("duplicate_id", F.col("__in_table") | F.col("__twice") | F.col("__has_password")),
+        ("duplicate_email", taken),
+        ("missing_service_centers", F.col("service_center_id").isNotNull() & ~F.col("__center_known")),
+        ("password_format", ~F.coalesce(F.col("password").rlike(P.CUSTOMER_SECRET), F.lit(False))),
+    ]))
+    checked = b.withColumn("rule", rule).cache()
+    result = _append(db, "customers", checked, mode)
+    if result.accepted:
+        secrets = checked.where(F.col("rule").isNull()).select(F.col("id").alias("customer_id"), "password")
+        result.tables = result.tables.with_table(
+            "customer_passwords", db["customer_passwords"].unionByName(secrets))
+    result.changed = ("customers", "customer_passwords")
+    return result
 
 
 # -- deletes -------------------------------------------------------------------------
@@ -399,14 +425,13 @@ def add_employees(db: Tables, employees: DataFrame, passwords: DataFrame,
     staff = append_validated(db, "employees", employees, mode)
     known = staff.tables["employees"].select(F.col("id").alias("__eid")).distinct()
     pw = passwords.select("employee_id", "password")
-    counts = pw.groupBy("employee_id").agg(F.count("*").alias("__n"))
-    pw = pw.join(counts, "employee_id", "left").join(
-        known, F.col("employee_id") == F.col("__eid"), "left")
+    pw = _batch_key_flags(pw, db["employee_passwords"], ["employee_id"])
+    pw = _flag(pw, ["employee_id"], known, ["__eid"], "__employed")
     rule = _first_rule([
         ("secret_format", ~F.coalesce(F.col("password").rlike(P.STAFF_SECRET), F.lit(False))),
         ("null_key", F.col("employee_id").isNull()),
-        ("duplicate_key", F.col("__n") > 1),
-        ("missing_employees", F.col("__eid").isNull()),
+        ("duplicate_key", F.col("__in_table") | F.col("__twice")),
+        ("missing_employees", ~F.col("__employed")),
     ])
     checked = pw.withColumn("rule", rule).cache()
     pw_clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
@@ -420,9 +445,8 @@ def add_employees(db: Tables, employees: DataFrame, passwords: DataFrame,
                                pw_accepted.alias("accepted"))
     report = staff_report.unionByName(pw_report)
     if not ok and mode == REJECT:
-        return ChangeResult(db, report, False, ())
+        return ChangeResult(db, report, False, ("employees", "employee_passwords"), staff.rejected)
     creds = checked.where(pw_accepted).select("employee_id", "password")
-    base = db._frames.get("employee_passwords")
-    new_creds = base.unionByName(creds) if base is not None else creds
+    new_creds = db["employee_passwords"].unionByName(creds)
     return ChangeResult(staff.tables.with_table("employee_passwords", new_creds), report, True,
-                        ("employees", "employee_passwords"))
+                        ("employees", "employee_passwords"), staff.rejected)

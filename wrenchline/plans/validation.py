@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wrenchline.functions import patterns as P
 from wrenchline.operators.sizing import spread_nulls
-from wrenchline.schema import REFERENCES, TABLES
+from wrenchline.schema import ALL_TABLES, REFERENCES, TABLES
 
 VIOLATION_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -28,7 +28,7 @@ VIOLATION_SCHEMA = StructType([
 
 
 def row_key(table: str) -> Column:
-    return F.array(*[F.col(k).cast("string") for k in TABLES[table].key])
+    return F.array(*[F.col(k).cast("string") for k in ALL_TABLES[table].key])
 
 
 def _text(c: Column) -> Column:
@@ -40,8 +40,8 @@ def _violations(df: DataFrame, table: str, rule: Column, value: Column) -> DataF
                      rule.cast("string").alias("rule"), value.cast("string").alias("value"))
 
 
-def first_broken(df: DataFrame, table: str, rules: list[tuple[str, Column, Column]]) -> DataFrame:
-    """Rows breaking a rule, each reported with the first rule (in order) it breaks.
+def flag_first(rows: DataFrame, rules: list[tuple[str, Column, Column]]) -> DataFrame:
+    """``rows`` with ``broken``: rule and value of the first rule (in order) a row breaks, else null.
 
     ``rules`` holds (name, broken, value); a null ``broken`` counts as not broken.
     """
@@ -49,8 +49,13 @@ def first_broken(df: DataFrame, table: str, rules: list[tuple[str, Column, Colum
     for name, broken, value in rules:
         hit = F.struct(F.lit(name).alias("rule"), _text(value).alias("value"))
         chain = F.when(broken, hit) if chain is None else chain.when(broken, hit)
-    flagged = df.withColumn("__v", chain).where(F.col("__v").isNotNull())
-    return _violations(flagged, table, F.col("__v.rule"), F.col("__v.value"))
+    return rows.withColumn("broken", chain)
+
+
+def report(flagged: DataFrame, table: str) -> DataFrame:
+    """The violations of rows that ``flag_first`` has marked."""
+    return _violations(flagged.where(F.col("broken").isNotNull()), table, F.col("broken.rule"),
+                       F.col("broken.value"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -91,36 +96,16 @@ def check_unique_emails(db) -> DataFrame:
 def check_foreign_keys(db, references=REFERENCES) -> DataFrame:
     """Child rows whose non-null reference names no parent row (exact text).
 
-    Each child table is scanned once: every reference it holds adds a found
-    flag through a left join with the parent's distinct keys (broadcast when
-    small), and one projection emits a row per failing reference.
+    Only distinct references meet the parent's keys; the few that are missing
+    then pick their rows, of which just the key and the reference are read.
     """
     out = []
-    children = list(dict.fromkeys(r.child for r in references))
-    for child in children:
-        refs = [r for r in references if r.child == child]
-        df = db[child]
-        fails = []
-        for n, ref in enumerate(refs):
-            flag = f"__found{n}"
-            parent = (db[ref.parent].select(*[F.col(p).alias(f"__p{n}_{i}")
-                                              for i, p in enumerate(ref.parent_columns)])
-                      .distinct().withColumn(flag, F.lit(True)))
-            # Null references pass; spread them so they do not meet in one task.
-            row = [F.col(c) for c in TABLES[child].columns]
-            cond = [spread_nulls(F.col(c), *row) == F.col(f"__p{n}_{i}")
-                    for i, c in enumerate(ref.columns)]
-            df = df.join(parent, cond, "left").drop(
-                *[f"__p{n}_{i}" for i in range(len(ref.columns))])
-            known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
-            fails.append(F.when(known & F.col(flag).isNull(), F.struct(
-                F.lit(f"missing_{ref.parent}").alias("rule"),
-                F.concat_ws("|", *[F.col(c) for c in ref.columns]).alias("value"))))
-        hits = (df.select(row_key(child).alias("row_key"),
-                          F.explode(F.array(*fails)).alias("__v"))
-                .where(F.col("__v").isNotNull()))
-        out.append(hits.select(F.lit(child).alias("table_name"), "row_key",
-                               F.col("__v.rule").alias("rule"), F.col("__v.value").alias("value")))
+    for ref in references:
+        cols = list(ref.columns)
+        parent = db[ref.parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_columns, cols)])
+        missing = db[ref.child].select(*cols).dropna().distinct().join(parent, cols, "left_anti")
+        hits = db[ref.child].join(missing, cols, "left_semi")
+        out.append(_violations(hits, ref.child, F.lit(f"missing_{ref.parent}"), F.concat_ws("|", *cols)))
     return _union(out)
 
 
@@ -145,10 +130,13 @@ def check_required_fields(db, strict: bool = False, tables: list[str] | None = N
 
 # -- business rules ------------------------------------------------------------------
 
-def validate_service_centers(db) -> DataFrame:
+def center_rules(centers: DataFrame) -> DataFrame:
     tel = F.col("telephone_number")
-    return first_broken(db["service_centers"], "service_centers", [
-        ("phone_format", not_found(tel, P.CENTER_PHONE), tel)])
+    return flag_first(centers, [("phone_format", not_found(tel, P.CENTER_PHONE), tel)])
+
+
+def validate_service_centers(db) -> DataFrame:
+    return report(center_rules(db["service_centers"]), "service_centers")
 
 
 def employee_rules(employees: DataFrame, incumbents: DataFrame | None = None,
@@ -185,16 +173,16 @@ def employee_rules(employees: DataFrame, incumbents: DataFrame | None = None,
         ("negative_pay", ~F.coalesce(is_mgr, F.lit(False)) & ~F.coalesce(is_rcp, F.lit(False))
          & (F.col("compensation") < 0), F.col("compensation")),
     ]
-    return first_broken(e, "employees", rules)
+    return flag_first(e, rules)
 
 
 def validate_employees(db, staff_domain: str = P.DEFAULT_STAFF_DOMAIN) -> DataFrame:
-    return employee_rules(db["employees"], staff_domain=staff_domain)
+    return report(employee_rules(db["employees"], staff_domain=staff_domain), "employees")
 
 
 def customer_rules(customers: DataFrame) -> DataFrame:
     email, phone = F.col("email_address"), F.col("phone_number")
-    return first_broken(customers, "customers", [
+    return flag_first(customers, [
         ("id_format", not_found(F.col("id"), P.CUSTOMER), F.col("id")),
         ("email_format", not_found(email, P.EMAIL), email),
         ("phone_format", not_found(phone, P.PHONE), phone),
@@ -202,51 +190,66 @@ def customer_rules(customers: DataFrame) -> DataFrame:
 
 
 def validate_customers(db) -> DataFrame:
-    return customer_rules(db["customers"])
+    return report(customer_rules(db["customers"]), "customers")
 
 
-def validate_cars(db) -> DataFrame:
+def car_rules(cars: DataFrame) -> DataFrame:
     plate, year, miles = (F.col("license_plate_number"), F.col("manufacture_year"),
                           F.col("last_recorded_mileage"))
-    return first_broken(db["cars"], "cars", [
+    return flag_first(cars, [
         ("plate_format", not_found(plate, P.PLATE), plate),
         ("year_range", ~year.between(1886, 2022), year),
         ("negative_mileage", miles < 0, miles),
     ])
 
 
-def validate_parts(db) -> DataFrame:
-    return first_broken(db["parts"], "parts", [
+def validate_cars(db) -> DataFrame:
+    return report(car_rules(db["cars"]), "cars")
+
+
+def part_rules(parts: DataFrame) -> DataFrame:
+    return flag_first(parts, [
         ("id_format", not_found(F.col("id"), P.PART), F.col("id")),
         ("negative_price", F.col("price") < 0, F.col("price")),
         ("negative_warranty", F.col("warranty") < 0, F.col("warranty")),
     ])
 
 
-def validate_catalogue(db) -> DataFrame:
-    """Basic services (hours, quantity, labor type) and steps (base type, threshold)."""
+def validate_parts(db) -> DataFrame:
+    return report(part_rules(db["parts"]), "parts")
+
+
+def basic_service_rules(services: DataFrame) -> DataFrame:
     labor = F.col("labor_charge_type")
-    bs = first_broken(db["basic_services"], "basic_services", [
+    return flag_first(services, [
         ("negative_hours", F.col("required_hours") < 0, F.col("required_hours")),
         ("negative_quantity", F.col("quantity") < 0, F.col("quantity")),
         ("labor_type", labor.isNotNull() & ~labor.isin(*P.LABOR_TYPES), labor),
     ])
+
+
+def step_rules(steps: DataFrame, db) -> DataFrame:
     types = (db["service_types"].select(
         F.col("derived_type").alias("__dt"), F.col("base_type").alias("__bt"),
         F.lit(True).alias("__known")))
-    steps = db["service_steps"].join(types, F.col("service_type") == F.col("__dt"), "left")
+    steps = steps.join(types, F.col("service_type") == F.col("__dt"), "left")
     wanted = F.when(F.col("maker").isNotNull(), F.lit("Maintenance")).otherwise(F.lit("Repair"))
     wrong_base = F.col("__known") & ~F.coalesce(F.col("__bt").contains(wanted), F.lit(False))
-    ss = first_broken(steps, "service_steps", [
+    return flag_first(steps, [
         ("base_type", wrong_base, F.col("__bt")),
         ("negative_threshold", F.col("mileage_threshold") < 0, F.col("mileage_threshold")),
     ])
-    return bs.unionByName(ss)
 
 
-def validate_center_inventory(db) -> DataFrame:
+def validate_catalogue(db) -> DataFrame:
+    """Basic services (hours, quantity, labor type) and steps (base type, threshold)."""
+    return report(basic_service_rules(db["basic_services"]), "basic_services").unionByName(
+        report(step_rules(db["service_steps"], db), "service_steps"))
+
+
+def center_stock_rules(stock: DataFrame) -> DataFrame:
     c = F.col
-    return first_broken(db["center_inventory"], "center_inventory", [
+    return flag_first(stock, [
         ("negative_quantity", c("current_quantity") < 0, c("current_quantity")),
         ("negative_threshold", c("minimum_inventory_threshold") < 0,
          c("minimum_inventory_threshold")),
@@ -255,6 +258,10 @@ def validate_center_inventory(db) -> DataFrame:
     ])
 
 
+def validate_center_inventory(db) -> DataFrame:
+    return report(center_stock_rules(db["center_inventory"]), "center_inventory")
+
+
 def staff_names(db) -> DataFrame:
     """Distinct employee names (any role or center), sized for a broadcast."""
     return (db["employees"].where(F.col("name").isNotNull())
@@ -264,14 +271,14 @@ def staff_names(db) -> DataFrame:
 def visit_rules(visits: DataFrame, db) -> DataFrame:
     names = staff_names(db)
     v = visits.join(names, F.col("mechanic_name") == F.col("__staff"), "left")
-    return first_broken(v, "service_history", [
+    return flag_first(v, [
         ("id_format", not_found(F.col("id"), P.VISIT), F.col("id")),
         ("unknown_mechanic", F.col("__staff").isNull(), F.col("mechanic_name")),
     ])
 
 
 def validate_visits(db) -> DataFrame:
-    return visit_rules(db["service_history"], db)
+    return report(visit_rules(db["service_history"], db), "service_history")
 
 
 def warranty_rules(warranties: DataFrame, db) -> DataFrame:
@@ -288,14 +295,14 @@ def warranty_rules(warranties: DataFrame, db) -> DataFrame:
          .join(days, F.col("service_date") == F.col("__day"), "left"))
     ok = (F.col("__months").isNotNull() & F.col("__day").isNotNull()
           & (F.col("expiration_date") == F.add_months(F.col("service_date"), F.col("__months"))))
-    return first_broken(w, "warranty_history", [
+    return flag_first(w, [
         ("illicit_warranty", ~F.coalesce(ok, F.lit(False)),
          F.date_format(F.col("expiration_date"), "yyyy-MM-dd")),
     ])
 
 
 def validate_warranties(db) -> DataFrame:
-    return warranty_rules(db["warranty_history"], db)
+    return report(warranty_rules(db["warranty_history"], db), "warranty_history")
 
 
 def order_rules(orders: DataFrame, db) -> DataFrame:
@@ -304,7 +311,7 @@ def order_rules(orders: DataFrame, db) -> DataFrame:
                                                   F.lit(True).alias("__part_known")).distinct())
     o = orders.join(parts, (F.col("maker") == F.col("__pm")) & (F.col("part") == F.col("__pn")),
                     "left")
-    return first_broken(o, "part_orders", [
+    return flag_first(o, [
         ("id_format", not_found(F.col("id"), P.ORDER), F.col("id")),
         ("unknown_part", F.col("__part_known").isNull(),
          F.concat_ws("|", F.coalesce(F.col("maker"), F.lit("")),
@@ -314,29 +321,58 @@ def order_rules(orders: DataFrame, db) -> DataFrame:
 
 
 def validate_orders(db) -> DataFrame:
-    return order_rules(db["part_orders"], db)
+    return report(order_rules(db["part_orders"], db), "part_orders")
 
 
 def validate_locations(db) -> DataFrame:
     """Location ids (service centers, and both ends of part orders) must contain S or D
     followed by four digits. Null ids pass.
     """
-    centers = first_broken(db["service_centers"], "service_centers", [
-        ("location_format", not_found(F.col("id"), P.LOCATION), F.col("id"))])
+    centers = report(flag_first(db["service_centers"], [
+        ("location_format", not_found(F.col("id"), P.LOCATION), F.col("id"))]), "service_centers")
     orders = []
     for col in ("source_id", "destination_id"):
-        orders.append(first_broken(db["part_orders"], "part_orders", [
-            (f"{col}_format", not_found(F.col(col), P.LOCATION), F.col(col))]))
+        orders.append(report(flag_first(db["part_orders"], [
+            (f"{col}_format", not_found(F.col(col), P.LOCATION), F.col(col))]), "part_orders"))
     return _union([centers, *orders])
 
 
-def distributor_stock_rules(stock: DataFrame) -> DataFrame:
-    """Distributor stock rows (maker, part_id, distributor_id, delivery_window): window >= 0."""
-    key = F.array(F.col("maker"), F.col("part_id"), F.col("distributor_id"))
-    bad = stock.where(F.col("delivery_window") < 0)
-    return bad.select(F.lit("distributor_inventory").alias("table_name"), key.alias("row_key"),
-                      F.lit("negative_window").alias("rule"),
-                      F.col("delivery_window").cast("string").alias("value"))
+def _unknown(rows: DataFrame, col: str, parent: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: true where ``parent`` has no row with this id."""
+    ids = parent.select(F.col("id").alias("__id")).distinct()
+    key = spread_nulls(F.col(col), *[F.col(c) for c in rows.columns])
+    return rows.join(ids, key == F.col("__id"), "left").withColumn(flag, F.col("__id").isNull()).drop("__id")
+
+
+def distributor_stock_rules(stock: DataFrame, db) -> DataFrame:
+    stock = _unknown(stock, "part_id", db["parts"], "__no_part")
+    stock = _unknown(stock, "distributor_id", db["distributors"], "__no_distributor")
+    return flag_first(stock, [
+        ("negative_window", F.col("delivery_window") < 0, F.col("delivery_window")),
+        ("missing_parts", F.col("__no_part"), F.col("part_id")),
+        ("missing_distributors", F.col("__no_distributor"), F.col("distributor_id")),
+    ])
+
+
+def validate_distributor_stock(db) -> DataFrame:
+    """Distributor stock with a negative delivery window, an unknown part or an unknown distributor."""
+    return report(distributor_stock_rules(db["distributor_inventory"], db), "distributor_inventory")
+
+
+def validate_credentials(db) -> DataFrame:
+    """Stored passwords that break the format, are missing, or have no owner; only their length shows."""
+    out = []
+    for table, id_col, owners, pattern in (
+            ("employee_passwords", "employee_id", "employees", P.STAFF_SECRET),
+            ("customer_passwords", "customer_id", "customers", P.CUSTOMER_SECRET)):
+        secret = F.col("password")
+        rows = _unknown(db[table], id_col, db[owners], "__no_owner")
+        out.append(report(flag_first(rows, [
+            ("password_format", not_found(secret, pattern), F.length(secret)),
+            ("required_missing", secret.isNull(), F.lit(None)),
+            (f"missing_{owners}", F.col("__no_owner"), F.col(id_col)),
+        ]), table))
+    return _union(out)
 
 
 def notification_rules(notices: DataFrame) -> DataFrame:

@@ -157,6 +157,21 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
+# Tables beside the audited and snapshotted twelve: distributors, their stock, and credentials.
+SIDE_TABLES: dict[str, TableSpec] = {
+    t.name: t
+    for t in [
+        TableSpec("distributors", _struct(("id", S), ("name", S)), key=("id",)),
+        TableSpec("distributor_inventory",
+                  _struct(("maker", S), ("part_id", S), ("distributor_id", S), ("delivery_window", I)),
+                  key=("maker", "part_id", "distributor_id")),
+        TableSpec("employee_passwords", _struct(("employee_id", S), ("password", S)), key=("employee_id",)),
+        TableSpec("customer_passwords", _struct(("customer_id", S), ("password", S)), key=("customer_id",)),
+    ]
+}
+ALL_TABLES = TABLES | SIDE_TABLES
+
+
 @dataclass(frozen=True)
 class Reference:
     """A child column (or columns) that must name an existing parent row."""
@@ -196,5 +211,3 @@ REFERENCES: tuple[Reference, ...] = (
 EXTRA_RESTRICTS: tuple[Reference, ...] = (
     Reference("part_orders", ("source_id",), "service_centers", ("id",), "restrict"),
 )
-
-TABLE_NAMES: tuple[str, ...] = tuple(TABLES)

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchline.schema import TABLES
+from wrenchline.schema import ALL_TABLES, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +29,7 @@ def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
-    for f in TABLES[name].schema.fields:
+    for f in ALL_TABLES[name].schema.fields:
         if f.name not in stored:
             problems.append(f"missing column {f.name}")
         elif stored[f.name] != f.dataType:
@@ -43,7 +43,7 @@ def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Scan one table with its declared schema; ``strict`` first verifies the stored schema."""
-    spec = TABLES[name]
+    spec = ALL_TABLES[name]
     path = table_path(root, name)
     if strict:
         check_stored_schema(spark, path, name)
@@ -66,7 +66,7 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None or name not in TABLES:
+            if self.root is None or name not in ALL_TABLES:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
