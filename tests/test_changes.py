@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import make_db
+from wrenchline.jobs import store_change
 from wrenchline.plans import changes, validation
 
 D = dt.date
@@ -130,3 +133,46 @@ def test_append_validated_runs_table_rules(spark):
     got = {r.id: (r.rule, r.accepted) for r in res.report.collect()}
     assert got == {"BAD": ("id_format", False), "P0003": (None, True)}
     assert validation.check_primary_keys(res.tables, ["parts"]).count() == 0
+
+
+def test_taken_emails_and_null_keys_get_their_own_rule(spark):
+    db = make_db(spark, **BASE)
+    rows = make_db(spark, customers=[
+        dict(id="0002", name="Di", email_address="cy@a.example"), dict(id="0003", name="Ed", email_address="ed@a.example"),
+        dict(name="Flo"), dict(name="Gus"), dict(id="0001", name="Hal"),
+        dict(id="0004", name="Ida", service_center_id="S0009")])["customers"]
+    res = changes.append_validated(db, "customers", rows, mode=changes.QUARANTINE)
+    assert sorted((r.id or "", r.rule or "") for r in res.report.collect()) == [
+        ("", "null_key"), ("", "null_key"), ("0001", "duplicate_key"), ("0002", "duplicate_email"), ("0003", ""),
+        ("0004", "missing_service_centers")]
+
+
+def test_changes_are_stored_whether_accepted_or_not(spark):
+    db = make_db(spark, **BASE)
+    batch = visits(spark, new_visit("H0002"), new_visit("bad"))
+    for mode, stored in ((changes.REJECT, 1), (changes.QUARANTINE, 2)):
+        folder = store_change(changes.schedule_services(db, batch, mode), spark, "visits")
+        assert spark.read.parquet(f"{folder}/service_history.parquet").count() == stored
+        assert [(r.id, r.rule) for r in spark.read.parquet(f"{folder}/rejected").collect()] == [("bad", "id_format")]
+
+
+def test_customers_register_with_passwords_and_can_replace_them(spark):
+    # Made-up passwords for the test.
+    db = make_db(spark, **BASE, customer_passwords=[("0001", "old-secret"), ("0007", "left-over")])
+    batch = spark.createDataFrame(
+        [("0007", "A", "a@a.example", "new-secret"), ("0008", "B", "b@a.example", "short"),
+         ("0009", "C", "c@a.example", "new-secret")], "id string, name string, email_address string, password string")
+    for c in ("address", "phone_number", "service_center_id"):
+        batch = batch.withColumn(c, F.lit(None).cast("string"))
+    res = changes.register_customers(db, batch)
+    assert {r.id: r.rule for r in res.report.collect()} == {
+        "0007": "duplicate_id", "0008": "password_format", "0009": None}
+    assert "password" not in res.rejected.columns
+    stored = res.tables["customer_passwords"]
+    change = spark.createDataFrame([("0001", "a b"), ("0009", "other-secret"), ("0099", "other-secret")],
+                                   "customer_id string, password string")
+    new, report, rejected = changes.replace_customer_passwords(stored, change)
+    assert {r.customer_id: (r.replaced, r.password_length) for r in report.collect()} == {
+        "0001": (False, 10), "0007": (False, 9), "0009": (True, 12)}
+    assert {r.customer_id: r.password for r in new.collect()}["0009"] == "other-secret"
+    assert [tuple(r) for r in rejected.collect()] == [("0001", "password_format")]

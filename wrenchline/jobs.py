@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchline.plans import analytics, approx, identity, invoices, reports, retrieval, validation
+from wrenchline.plans import analytics, approx, identity, invoices, operations, reports, retrieval, validation
+from wrenchline.plans.changes import ChangeResult
 from wrenchline.session import new_work_dir
 from wrenchline.sources import snapshot
 from wrenchline.sources.tables import read_tables, table_path
@@ -267,6 +268,43 @@ def write_new_version(df: DataFrame, spark: SparkSession, purpose: str) -> DataF
     return spark.read.parquet(target)
 
 
+def store_change(result: ChangeResult, spark: SparkSession, purpose: str) -> str:
+    """Write a change's new table versions and its rejected rows to a fresh folder; returns the folder.
+
+    A rejected batch leaves tables equal to the old ones.
+    """
+    folder = new_work_dir(spark, purpose)
+    for table in result.changed:
+        result.tables[table].write.parquet(f"{folder}/{table}.parquet")
+    if result.rejected is not None:
+        result.rejected.write.parquet(f"{folder}/rejected")
+    return folder
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return operations.customer_retention(read_tables(spark, root))
+
+
+def warranty_waivers(spark: SparkSession, root: str) -> DataFrame:
+    return operations.warranty_waivers(read_tables(spark, root))
+
+
+def mechanic_overbooking(spark: SparkSession, root: str) -> DataFrame:
+    return operations.mechanic_overbooking(read_tables(spark, root))
+
+
+def stock_movements(spark: SparkSession, root: str) -> DataFrame:
+    return operations.stock_movements(read_tables(spark, root))
+
+
+def validate_credentials(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_credentials(read_tables(spark, root))
+
+
+def validate_distributor_stock(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_distributor_stock(read_tables(spark, root))
+
+
 def issue_warranties(spark: SparkSession, root: str) -> DataFrame:
     return analytics.issue_warranties(read_tables(spark, root))
 
