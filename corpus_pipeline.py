@@ -19,14 +19,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash_links.link_near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    return simhash_links.one_of_each_group(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item; texts are searched under their hashes, since ids may be null."""
+    name = F.xxhash64("text").alias("name")
+    leaks = decontamination.find_leaks(docs.select(name, "text"), table(spark, sf_dir, "benchmark"), id_col="name")
+    rows = docs.select(name, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record"))
+    return rows.join(leaks.select("name").distinct(), "name", "left_anti").select("record.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     docs, path = table(spark, root, "documents"), new_work_dir(spark, "shards")
     sharding.write_shards(docs, path, SHARDS)
     text = F.coalesce("record.text", F.lit(""))
-    rows = sharding.read_shards(spark, path).select(
+    rows = sharding.read_shards(docs, path).select(
         "shard", "bucket", "position", F.col("record.doc_id").alias("doc_id"),
         (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.slots(rows).select(

@@ -7,8 +7,9 @@ and no task ever holds more than a few buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET_BYTES = 32 * 1024 ** 2
 SEED = 17
@@ -49,9 +50,11 @@ def write_shards(docs: DataFrame, path: str, shards: int, key_col: str = "doc_id
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """(shard, bucket, position, record) as written."""
-    return spark.read.parquet(path)
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """(bucket, position, record, shard) as written from ``docs``; no rows where that was empty."""
+    fields = StructType([StructField("bucket", IntegerType()), StructField("position", IntegerType()),
+                         StructField("record", docs.schema), StructField("shard", IntegerType())])
+    return docs.sparkSession.read.schema(fields).parquet(path)
 
 
 def slots(rows: DataFrame) -> DataFrame:
