@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from wrenchline import jobs
 from wrenchline.plans import analytics, invoices, reference_sql
 from wrenchline.sources.tables import read_tables
 from wrenchline.streaming import ingest
@@ -96,3 +97,21 @@ def test_ingest_warranties_independent_of_batches(spark, small, tmp_path):
                                     split_feed(src, str(tmp_path / "f4"), 4), db,
                                     max_files_per_trigger=1)
     assert rows(one) == rows(many)
+
+
+def test_job_goes_on_in_its_folder_and_reads_only_touched_months(spark, small, tmp_path):
+    src, root, work = os.path.join(small, "service_history.parquet"), tmp_path / "root", str(tmp_path / "job")
+    split_feed(src, str(tmp_path / "later"), 2)
+    feed = root / "service_history.parquet"
+    feed.mkdir(parents=True)
+    os.link(tmp_path / "later" / "part-000.parquet", feed / "part-000.parquet")
+    half = jobs.stream_daily_center_visits(spark, str(root), work).agg(F.sum("visits")).first()[0]
+    os.link(tmp_path / "later" / "part-001.parquet", feed / "part-001.parquet")
+    done = jobs.stream_daily_center_visits(spark, str(root), work)
+    assert half < done.agg(F.sum("visits")).first()[0]
+    assert rows(done) == oracle.rows_of_duck(oracle.duck(small), reference_sql("stream_daily_center_visits"))
+    ledger = streams.VisitJob(spark, work).ledger()
+    assert ledger.read().select("batch_id").distinct().count() == 2
+    one = ledger.read(months=spark.createDataFrame([("2015-03",)], "month string"))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "2015-03" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]

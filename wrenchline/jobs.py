@@ -327,55 +327,83 @@ def load_snapshot(spark: SparkSession, root: str, target: str | None = None) ->
 
 # -- streams and feeds -----------------------------------------------------------
 
-def _visit_job(spark: SparkSession, purpose: str) -> visit_streams.VisitJob:
-    return visit_streams.VisitJob(spark, new_work_dir(spark, purpose))
+# Each job reads its feed in batches of at most FILES_PER_BATCH files and keeps its progress and
+# results under ``work``. Called again with the same folder, it goes on where it stopped; without
+# one it starts anew.
 
+FILES_PER_BATCH = 1000
 
-def stream_daily_center_visits(spark: SparkSession, root: str) -> DataFrame:
+
+def _visit_job(spark: SparkSession, purpose: str, work: str | None) -> visit_streams.VisitJob:
+    return visit_streams.VisitJob(spark, work or new_work_dir(spark, purpose))
+
+
+def stream_daily_center_visits(spark: SparkSession, root: str, work: str | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.stream_daily_center_visits(
-        _visit_job(spark, "stream_daily_center_visits"), feed_path(root, "service_history"))
+        _visit_job(spark, "stream_daily_center_visits", work), feed_path(root, "service_history"),
+        max_files_per_trigger=files_per_batch)
 
 
-def daily_visits_with_lateness_cutoff(spark: SparkSession, root: str) -> DataFrame:
+def daily_visits_with_lateness_cutoff(spark: SparkSession, root: str, work: str | None = None,
+                                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.daily_visits_with_lateness_cutoff(
-        _visit_job(spark, "daily_visits_with_lateness_cutoff"),
-        feed_path(root, "service_history"))
+        _visit_job(spark, "daily_visits_with_lateness_cutoff", work),
+        feed_path(root, "service_history"),
+        max_files_per_trigger=files_per_batch)
 
 
-def stream_car_state(spark: SparkSession, root: str) -> DataFrame:
+def stream_car_state(spark: SparkSession, root: str, work: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.stream_car_state(
-        _visit_job(spark, "stream_car_state"), feed_path(root, "service_history"),
-        read_tables(spark, root)["cars"])
+        _visit_job(spark, "stream_car_state", work), feed_path(root, "service_history"),
+        read_tables(spark, root)["cars"],
+        max_files_per_trigger=files_per_batch)
 
 
-def stream_center_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_center_revenue(spark: SparkSession, root: str, work: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.stream_center_revenue(
-        _visit_job(spark, "stream_center_revenue"), feed_path(root, "service_history"),
-        read_tables(spark, root))
+        _visit_job(spark, "stream_center_revenue", work), feed_path(root, "service_history"),
+        read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
 
 
-def stream_weekly_mechanic_hours(spark: SparkSession, root: str) -> DataFrame:
+def stream_weekly_mechanic_hours(spark: SparkSession, root: str, work: str | None = None,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.stream_weekly_mechanic_hours(
-        _visit_job(spark, "stream_weekly_mechanic_hours"), feed_path(root, "service_history"),
-        read_tables(spark, root))
+        _visit_job(spark, "stream_weekly_mechanic_hours", work), feed_path(root, "service_history"),
+        read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
 
 
-def incremental_invoices(spark: SparkSession, root: str) -> DataFrame:
+def incremental_invoices(spark: SparkSession, root: str, work: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return visit_streams.incremental_invoices(
-        _visit_job(spark, "incremental_invoices"), feed_path(root, "service_history"),
-        read_tables(spark, root))
+        _visit_job(spark, "incremental_invoices", work), feed_path(root, "service_history"),
+        read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
 
 
-def ingest_visits(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_visits(spark, new_work_dir(spark, "ingest_visits"),
-                                feed_path(root, "service_history"), read_tables(spark, root))
+def ingest_visits(spark: SparkSession, root: str, work: str | None = None,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return ingest.ingest_visits(
+        spark, work or new_work_dir(spark, "ingest_visits"),
+        feed_path(root, "service_history"), read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
 
 
-def ingest_warranties(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_warranties(spark, new_work_dir(spark, "ingest_warranties"),
-                                    feed_path(root, "warranty_history"), read_tables(spark, root))
+def ingest_warranties(spark: SparkSession, root: str, work: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return ingest.ingest_warranties(
+        spark, work or new_work_dir(spark, "ingest_warranties"),
+        feed_path(root, "warranty_history"), read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
 
 
-def ingest_part_orders(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_part_orders(spark, new_work_dir(spark, "ingest_part_orders"),
-                                     feed_path(root, "part_orders"), read_tables(spark, root))
+def ingest_part_orders(spark: SparkSession, root: str, work: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return ingest.ingest_part_orders(
+        spark, work or new_work_dir(spark, "ingest_part_orders"),
+        feed_path(root, "part_orders"), read_tables(spark, root),
+        max_files_per_trigger=files_per_batch)
