@@ -30,9 +30,11 @@ def features(token: str) -> list[str]:
 
 @dataclass
 class SentenceModel:
-    """Weights of features; a sentence's score is the logistic function of their sum.
+    """Weights of features; a sentence's score is the logistic function of their sum and the bias.
 
-    A document is toxic if any of its sentences is: its score is the noisy-or of theirs.
+    A document is toxic if any of its sentences is: its score is the noisy-or of theirs. The bias
+    stands for toxic documents without telling words, so it counts once for the document and each
+    sentence adds what its words put on top. Clean sentences add nothing, however many there are.
     """
 
     weights: dict[str, float]
@@ -68,16 +70,17 @@ class SentenceModel:
                 if t not in known:
                     self.code(t)
         codes = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
+        leak = np.logaddexp(0, self.bias)
         if not codes.size or codes.max() < 2:
-            sentences = max(1, int(codes.sum()) + (codes.size > 0 and codes[-1] == 0))
-            return float(-np.expm1(-sentences * np.logaddexp(0, self.bias))), []
+            return float(-np.expm1(-leak)), []
         stops = np.array(self.stops)[codes]
         first = np.flatnonzero(np.concatenate(([True], stops[:-1])))
-        sums = np.add.reduceat(np.array(self.values)[codes], first) + self.bias
-        score = -np.expm1(-np.logaddexp(0, sums).sum())
+        told = np.add.reduceat(np.array(self.values)[codes], first)
+        sums = told + self.bias
+        score = -np.expm1(-leak - np.maximum(np.logaddexp(0, sums) - leak, 0).sum())
         last = np.append(first[1:], len(codes)) - 1
         return float(score), [{"first_word": int(first[i]), "last_word": int(last[i]),
-                               "score": float(1 / (1 + np.exp(-sums[i])))} for i in np.flatnonzero(sums >= 0)]
+                               "score": float(1 / (1 + np.exp(-sums[i])))} for i in np.flatnonzero((told > 0) & (sums >= 0))]
 
 
 def fit(texts: list[str], labels: list[int], steps: int = 300, rate: float = 0.3, decay: float = 1e-4) -> SentenceModel:
@@ -110,29 +113,28 @@ def fit(texts: list[str], labels: list[int], steps: int = 300, rate: float = 0.3
     sentence, feature, owner = [], [], []
     for d, text in enumerate(texts):
         own: set[int] = set()
-        open_sentence = False
-        for token in text.split():
+        tokens = text.split()
+        for i, token in enumerate(tokens, 1):
             own.update(place[f] for f in known(token) if f in place)
-            open_sentence = token[-1] not in ".!?"
-            if not open_sentence:
+            if own and (token[-1] in ".!?" or i == len(tokens)):
                 sentence += [len(owner)] * len(own)
                 feature += own
                 owner.append(d)
                 own = set()
-        if open_sentence or not text.split():
-            sentence += [len(owner)] * len(own)
-            feature += own
-            owner.append(d)
     s, f, owner = np.array(sentence, np.int64), np.array(feature, np.int64), np.array(owner, np.int64)
-    weights, bias = np.zeros(len(chosen) + 1), np.log(share / 10)
-    weights[-1] = bias
+    weights = np.zeros(len(chosen) + 1)
+    weights[-1] = np.log(share / 10)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        z = np.bincount(s, weights[f], len(owner)) + weights[-1]
-        total = np.maximum(np.bincount(owner, np.logaddexp(0, z), len(y)), 1e-9)
+        told, bias = np.bincount(s, weights[f], len(owner)), weights[-1]
+        leak, leak_slope = np.logaddexp(0, bias), 1 / (1 + np.exp(-bias))
+        added = np.maximum(np.logaddexp(0, told + bias) - leak, 0)
+        total = np.maximum(leak + np.bincount(owner, added, len(y)), 1e-9)
         pull = np.where(y, -1 / np.expm1(np.minimum(total, 500)), 1.0)
-        g = pull[owner] / (1 + np.exp(-z))
-        slope = np.append(np.bincount(f, g[s], len(chosen)), g.sum()) / len(y) + decay * np.append(weights[:-1], 0)
+        counts = pull[owner] * (told >= 0)
+        g = counts / (1 + np.exp(-told - bias))
+        bias_slope = pull.sum() * leak_slope + (g - counts * leak_slope).sum()
+        slope = np.append(np.bincount(f, g[s], len(chosen)), bias_slope) / len(y) + decay * np.append(weights[:-1], 0)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         weights -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return SentenceModel(dict(zip(chosen, weights[:-1].tolist(), strict=True)), float(weights[-1]))
