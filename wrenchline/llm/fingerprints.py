@@ -16,18 +16,21 @@ def simhash(rows: DataFrame, keys: list[str], texts: dict[str, str]) -> DataFram
     """(``keys``, one fingerprint column per entry of ``texts``) for every distinct key.
 
     ``texts`` maps a fingerprint's name to its text column. Each occurrence of a word votes on all
-    64 bits with the square of its length, so that long, telling words outweigh common short ones:
-    for a bit where the word's hash has a one, against it where it has a zero. Bits that win are
-    set. Votes are summed before any exchange, two bits to a number. A text without words has the
-    fingerprint zero; null counts as empty.
+    64 bits, for a bit where the word's hash has a one, against it where it has a zero. Long,
+    telling words outweigh common short ones: weights are 1, 2, 4, 7, 11, ... from lengths 1, 2, 4,
+    8, 16, ... on. Bits that win are set. Votes are summed before any exchange, two bits to a number;
+    no weight exceeds the word's length, so the sums hold for any text. A text without words has
+    the fingerprint zero; null counts as empty.
     """
     names = list(texts)
     sides = rows.select(*keys, F.posexplode(F.array(*(F.coalesce(F.col(c), F.lit("")) for c in texts.values())))
                         .alias("which", "side"))
     # explode_outer, since explode would split each text twice: first to see whether it has words.
     words = sides.select(*keys, "which", F.explode_outer(F.split(F.lower("side"), r"\s+")).alias("word"))
-    terms = words.select(*keys, "which", F.xxhash64("word").alias("h"),
-                         (F.length("word") * F.length("word")).cast("long").alias("weight"))
+    # The half keeps the logarithm off whole numbers, where rounding could tip it.
+    doublings = F.floor(F.log2(F.length("word") + F.lit(0.5)))
+    weight = F.when(F.length("word") > 0, F.shiftright(doublings * (doublings + 1), 1) + 1).otherwise(0)
+    terms = words.select(*keys, "which", F.xxhash64("word").alias("h"), weight.alias("weight"))
     ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"b{i}")
             for i in range(HALF)]
     votes = terms.groupBy(*keys, "which").agg(F.sum("weight").alias("n"), *ones)
