@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
            ("mit license", "mit"))
 
-# The telling sentence of common notices, by label.
+# The telling sentence of common notices, by label, and the words in it that set them apart from their neighbours.
 TEMPLATES = (
     ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                   "and associated documentation files"),
-    ("mit-release", "released under the mit license"),
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
+                   "and associated documentation files", "associated"),
+    ("mit-release", "released under the mit license", "mit license"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache 2 0"),
+    ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "gnu general public 3"),
     ("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the "
-                   "gnu general public license"),
-    ("bsd-notice", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
+                   "gnu general public license", "gnu general public license"),
+    ("bsd-notice", "redistribution and use in source and binary forms with or without modification are permitted",
+     "redistribution"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2 0"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
 )
+# Words that name another license when they stand between telling words, as any number does.
+OTHERS = "apache|bsd|gpl|mozilla|lesser|library|affero|sa|nd"
 STEP = 32
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -56,6 +59,12 @@ def phrase_places(words: Column, phrases=PHRASES) -> Column:
     return F.concat(*found)
 
 
+def telling_pattern(telling: str) -> str:
+    """Matches space-separated words where the telling ones follow each other, at most five others between two."""
+    gap = rf"(?:(?!(?:v?[0-9]+|{OTHERS}) )[^ ]+ ){{0,5}}"
+    return " " + gap.join(f"v?{word} " if word.isdigit() else f"{word} " for word in telling.split())
+
+
 def token_order(words: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """Occurrences over the whole corpus of each token that a template uses."""
     counts = (words.select(F.explode("words").alias("token")).where(F.col("token").isin(vocabulary))
@@ -68,7 +77,8 @@ def blocks_like_templates(words: DataFrame, keys: list[str], templates=TEMPLATES
     """(``keys``, label, score) for each block of ``2 * step`` words holding enough of a template.
 
     An exact set-similarity join. The score is the share of a template's distinct words found
-    in the block. Blocks overlap by half, so a notice of up to ``step`` words lies whole in one.
+    in the block, which must also hold the words that tell the template from similar notices.
+    Blocks overlap by half, so a notice of up to ``step`` words lies whole in one.
     Filters, none of which loses a match:
 
     * prefix: with the template's words ordered from globally rarest to most frequent, a match
@@ -76,24 +86,26 @@ def blocks_like_templates(words: DataFrame, keys: list[str], templates=TEMPLATES
     * length: a block with fewer words than needed cannot match;
     * position: the first shared word at place p leaves at most ``size - p`` shared words.
     """
-    sets = {label: sorted(set(text.split())) for label, text in templates}
+    sets = {label: sorted(set(text.split())) for label, text, _ in templates}
+    patterns = {label: telling_pattern(telling) for label, _, telling in templates}
     seen = token_order(words, sorted(set().union(*sets.values())))
     prefixes = []
     for label, tokens in sets.items():
         tokens = sorted(tokens, key=lambda t: (seen[t], t))
         needed = ceil(threshold * len(tokens) - 1e-9)
-        prefixes += [(t, label, tokens, p, needed) for p, t in enumerate(tokens[:len(tokens) - needed + 1])]
+        prefixes += [(t, label, tokens, p, needed, patterns[label]) for p, t in enumerate(tokens[:len(tokens) - needed + 1])]
     table = F.broadcast(words.sparkSession.createDataFrame(
-        prefixes, "token string, label string, tokens array<string>, place int, needed int"))
+        prefixes, "token string, label string, tokens array<string>, place int, needed int, telling string"))
     rare = F.array(*(F.lit(t) for t in sorted({p[0] for p in prefixes})))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - step, F.lit(1)), F.lit(step))
     blocks = (words.where(F.arrays_overlap("words", rare))
               .select(*keys, F.explode(F.transform(starts, lambda s: F.slice("words", s, 2 * step))).alias("block"))
               .select(*keys, "block", F.explode(F.array_intersect("block", rare)).alias("token")))
     shared = F.size(F.array_intersect("block", "tokens"))
+    told = F.rlike(F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" ")), F.col("telling"))
     return (blocks.join(table, "token")
             .where((F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("place") >= F.col("needed")))
-            .withColumn("shared", shared).where("shared >= needed")
+            .withColumn("shared", shared).where((F.col("shared") >= F.col("needed")) & told)
             .groupBy(*keys, "label").agg(F.max(F.col("shared") / F.size("tokens")).alias("score")))
 
 
