@@ -24,9 +24,12 @@ BASE_KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 18),
     Kind("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-# Long unbroken strings that mix letters and digits; they count only if one owner has them.
+# Long unbroken strings that mix letters and digits; they count only if they are not widely copied.
 OWNED = Kind("owned", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 MASK = "[secret]"
+# A value beyond either limit is a widely copied example. One owner may well use a live secret in many texts.
+MOST_OWNERS = 5
+MOST_TEXTS = 50
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str, owner_col: str) -> DataFrame:
@@ -70,29 +73,30 @@ def matches(texts: DataFrame, kinds: tuple[Kind, ...]) -> DataFrame:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """(name, repositories, owners) per value hash, counted over the whole corpus.
+    """(name, texts, owners) per value hash, counted over the whole corpus.
 
-    Copies within a repository count once, and rows are made distinct before they are counted,
-    so a value that everybody copies is never gathered in one place.
+    Copies of a text count once, for the first of their owners, so mirrors do not make a value
+    common. Counts are taken in steps, so a value that everybody copies is never gathered in one place.
     """
-    each = found.select("name", "id", "owner").distinct().groupBy("name", "owner").agg(F.count("*").alias("n"))
-    return each.groupBy("name").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
+    texts = found.groupBy("name", "tag").agg(F.min("owner").alias("owner"))
+    each = texts.groupBy("name", "owner").agg(F.count("*").alias("n"))
+    return each.groupBy("name").agg(F.sum("n").alias("texts"), F.count("*").alias("owners"))
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 most_owners: int = 1) -> DataFrame:
+                 most_owners: int = MOST_OWNERS, most_texts: int = MOST_TEXTS) -> DataFrame:
     """(id, tag, owner, kind, rank, start, end, live) of every secret found.
 
-    The base kinds are always reported. Long mixed strings outside them are added where at most
-    ``most_owners`` owners hold the value. ``live`` tells such owner-specific values from
-    examples that several owners copied. Each document is a repository of its owner.
+    The base kinds are always reported. ``live`` tells values that at most ``most_owners`` owners
+    hold, in at most ``most_texts`` different texts, from widely copied examples. Long mixed
+    strings outside the base kinds are added where they are live.
     """
     found = matches(keyed_texts(docs, id_col, text_col, owner_col), (*BASE_KINDS, OWNED))
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     found = (found.where((F.col("kind") != OWNED.name) | mixed)
              .select("id", "tag", "owner", "kind", "rank", "start", "end", F.xxhash64("value").alias("name")))
-    known = found.join(ownership(found), "name").withColumn("live", F.col("owners") <= most_owners).drop(
-        "name", "repositories", "owners")
+    known = found.join(ownership(found), "name").withColumn(
+        "live", (F.col("owners") <= most_owners) & (F.col("texts") <= most_texts)).drop("name", "texts", "owners")
     # An added span that overlaps a base span says nothing new.
     text = Window.partitionBy("id", "tag", "owner").orderBy("start", F.desc("end"))
     base_end = F.when(F.col("kind") != OWNED.name, F.col("end"))
@@ -107,13 +111,13 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 most_owners: int = 1) -> DataFrame:
+                 most_owners: int = MOST_OWNERS, most_texts: int = MOST_TEXTS) -> DataFrame:
     """One row per input row: counts by kind, the digest of all base spans, all spans, and live secrets.
 
     Spans are written kind:start:end, in order of start and then kind. Null texts hold nothing;
     repeated rows give equal results; a null id stays null.
     """
-    found = secret_spans(docs, id_col, text_col, owner_col, most_owners)
+    found = secret_spans(docs, id_col, text_col, owner_col, most_owners, most_texts)
     base = F.col("kind") != OWNED.name
     entry = F.struct("start", "rank", F.concat_ws(":", "kind", F.col("start").cast("string"), F.col("end").cast("string")).alias("shown"), base.alias("base"))
     each = found.groupBy("id", "tag", F.coalesce("owner", F.lit("")).alias("owner")).agg(
@@ -132,12 +136,12 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                      most_owners: int = 1) -> DataFrame:
+                      most_owners: int = MOST_OWNERS, most_texts: int = MOST_TEXTS) -> DataFrame:
     """``docs`` with every live-looking secret replaced by a mask; copied examples stay.
 
     Only rows with live secrets change. Overlapping spans are masked as one.
     """
-    spans = (secret_spans(docs, id_col, text_col, owner_col, most_owners).where("live")
+    spans = (secret_spans(docs, id_col, text_col, owner_col, most_owners, most_texts).where("live")
              .groupBy("id", "tag").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     spans = spans.select(F.col("id").alias("key"), "tag", "spans")
     text = F.coalesce(F.col(text_col), F.lit(""))
