@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wrenchline.llm import (
     decontamination,
+    filter_audit,
     fingerprints,
     licenses,
     neighbours,
+    packing,
     piece_codec,
     secrets,
     sharding,
@@ -19,6 +21,7 @@ from wrenchline.llm import (
     substring_dedup,
     suffix_dedup,
     toxicity,
+    vector_codes,
 )
 from wrenchline.session import new_work_dir, ship_library
 
@@ -125,3 +128,27 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.slots(rows).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1, sharding.SEED).alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove, for every order in which they can run."""
+    return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(table(spark, root, "documents"), vocabulary).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's code and error, the error of all vectors with its label, and the codebooks' digest."""
+    coded, books = vector_codes.compress_vectors(table(spark, root, "embeddings"))
+    path = new_work_dir(spark, "vector_codes")
+    coded.write.parquet(path)
+    coded = spark.read.schema(coded.schema).parquet(path)
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
