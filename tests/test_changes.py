@@ -176,3 +176,30 @@ def test_customers_register_with_passwords_and_can_replace_them(spark):
         "0001": (False, 10), "0007": (False, 9), "0009": (True, 12)}
     assert {r.customer_id: r.password for r in new.collect()}["0009"] == "other-secret"
     assert [tuple(r) for r in rejected.collect()] == [("0001", "password_format")]
+
+
+def test_stored_repair_steps_offered_again_are_duplicates(spark):
+    """Repair steps apply to any car: maker and model are null, and null equals null in their key."""
+    repair = dict(service_type="Noise", basic_service="Oil change")
+    one_model = dict(service_type="A", maker="Mk", model="Md", basic_service="Oil change")
+    look_alikes = [dict(repair, maker="-", model="-"), dict(repair, maker="", model="")]
+    types = BASE["service_types"] + [dict(derived_type="Noise", base_type="Repair Maintenance"),
+                                       dict(derived_type="Rattle", base_type="Repair")]
+    db = make_db(spark, **{**BASE, "service_types": types, "service_steps": [repair, one_model]})
+    again = make_db(spark, service_steps=[repair, one_model, *look_alikes])["service_steps"]
+    res = changes.append_validated(db, "service_steps", again, mode=changes.QUARANTINE)
+    rules = {(r.service_type, r.maker): r.rule for r in res.report.collect()}
+    assert rules == {("Noise", None): "duplicate_key", ("A", "Mk"): "duplicate_key",
+                     ("Noise", "-"): "missing_basic_services", ("Noise", ""): "missing_basic_services"}
+    assert validation.check_primary_keys(res.tables, ["service_steps"]).count() == 0
+    twice = db["service_steps"].where("maker is null").withColumn("service_type", F.lit("Rattle"))
+    res = changes.append_validated(db, "service_steps", twice.unionByName(twice), mode=changes.QUARANTINE)
+    assert [r.rule for r in res.report.collect()] == ["duplicate_key"] * 2
+
+
+def test_steps_with_a_null_maker_can_be_deleted_by_key(spark):
+    steps = [dict(service_type="A", basic_service="Oil change"),
+             dict(service_type="A", maker="Mk", model="Md", basic_service="Oil change")]
+    db = make_db(spark, **{**BASE, "service_steps": steps})
+    res = changes.delete_with_cascade(db, "service_steps", db["service_steps"].where("maker is null"))
+    assert [r.maker for r in res.tables["service_steps"].collect()] == ["Mk"]

@@ -1,4 +1,4 @@
-"""Join keys that spread rows evenly."""
+"""Join keys: spread evenly, and comparing nulls as a table's key does."""
 
 from __future__ import annotations
 
@@ -16,3 +16,20 @@ def spread_nulls(key: Column, *row: Column) -> Column:
     """
     salt = F.concat(F.lit("\u0000"), F.xxhash64(*row).cast("string"))
     return F.when(key.isNull(), salt).otherwise(key.cast("string"))
+
+
+def key_text(parts: dict[str, bool]) -> Column:
+    """The key columns ``parts`` as one text, equal exactly for equal keys.
+
+    A part marked true may be null and then equals null; each value is tagged with its length, a null
+    with a dash, so that neither can be taken for the other. A key with a null in another part is
+    null as a whole and matches nothing.
+    """
+    if len(parts) == 1 and not any(parts.values()):
+        return F.col(*parts).cast("string")
+    tagged = []
+    for name, nullable in parts.items():
+        value = F.col(name).cast("string")
+        value = F.concat(F.length(value).cast("string"), F.lit("="), value)
+        tagged.append(F.coalesce(value, F.lit("-")) if nullable else value)
+    return F.concat(*tagged)

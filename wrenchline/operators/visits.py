@@ -14,19 +14,17 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
 def latest_visits(visits: DataFrame, as_of=None, customer_id: str | None = None) -> DataFrame:
     """Every visit on each customer's last service date on or before ``as_of``.
 
-    Visits without a customer or a date are ignored. The last date per
-    customer is a grouped max, which exact resends cannot change, so it runs
-    on the raw rows with partial aggregation. Visits are then semi-joined on
-    (customer, date) - a key that spreads a customer with very many visits
-    across tasks - and resends are removed only from that small subset.
+    Visits without a customer or a date are ignored. Visits are read once and ranked by date
+    within their customer. Since only the first rank counts, each task drops older days
+    before the shuffle, so that a customer with very many visits sends few. Exact resends
+    are removed from what is left.
     """
     v = visits.where(F.col("customer_id").isNotNull() & F.col("service_date").isNotNull())
     if as_of is not None:
         v = v.where(F.col("service_date") <= F.lit(as_of).cast("date"))
     if customer_id is not None:
         v = v.where(F.col("customer_id") == F.lit(customer_id))
-    last = v.groupBy("customer_id").agg(F.max("service_date").alias("service_date"))
-    return distinct_visits(v.join(last, ["customer_id", "service_date"], "left_semi"))
+    return distinct_visits(rank_first(v, ["customer_id"], [F.col("service_date").desc()]))
 
 
 def top_with_ties(df: DataFrame, order_col: str, descending: bool = True,

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrenchline.functions import patterns as P
-from wrenchline.operators.sizing import spread_nulls
+from wrenchline.operators.sizing import key_text, spread_nulls
 from wrenchline.plans import validation as V
 from wrenchline.schema import EXTRA_RESTRICTS, REFERENCES, TABLES, Reference
+from wrenchline.session import stored
 from wrenchline.sources.tables import Tables
 
 REJECT, QUARANTINE = "reject", "quarantine"
@@ -45,13 +46,15 @@ def _first_rule(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _flag(df: DataFrame, keys: list[str], other: DataFrame, other_keys: list[str],
-          flag: str) -> DataFrame:
-    """Add boolean ``flag``: a row of ``other`` has these key values (exact; null matches nothing)."""
-    o = other.select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(other_keys)]).distinct()
-    o = o.withColumn(flag, F.lit(True))
-    row = [F.col(c) for c in df.columns]
-    cond = [spread_nulls(F.col(k), *row) == F.col(f"__o{i}").cast("string") for i, k in enumerate(keys)]
-    return (df.join(o, cond, "left").drop(*[f"__o{i}" for i in range(len(keys))])
+          flag: str, nullable: tuple[str, ...] = ()) -> DataFrame:
+    """Add boolean ``flag``: a row of ``other`` has these key values (exact text).
+
+    Null matches nothing, but for the keys in ``nullable``, where it equals null.
+    """
+    loose = [k in nullable for k in keys]
+    o = other.select(key_text(dict(zip(other_keys, loose))).alias("__other")).distinct().withColumn(flag, F.lit(True))
+    mine = spread_nulls(key_text(dict(zip(keys, loose))), *[F.col(c) for c in df.columns])
+    return (df.join(o, mine == F.col("__other"), "left").drop("__other")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
@@ -60,15 +63,16 @@ def _repeated(batch: DataFrame, key: list[str]) -> DataFrame:
     return batch.groupBy(*key).agg(F.count("*").alias("__n")).where("__n > 1").select(*key)
 
 
-def _batch_key_flags(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+def _batch_key_flags(batch: DataFrame, table: DataFrame, key: list[str],
+                     nullable: tuple[str, ...] = ()) -> DataFrame:
     """Flags ``__in_table`` (key already stored) and ``__twice`` (key repeated in the batch)."""
-    flagged = _flag(batch, key, _repeated(batch, key), key, "__twice")
-    return _flag(flagged, key, table, key, "__in_table")
+    flagged = _flag(batch, key, _repeated(batch, key), key, "__twice", nullable)
+    return _flag(flagged, key, table, key, "__in_table", nullable)
 
 
 def _append(db: Tables, table: str, checked: DataFrame, mode: str) -> ChangeResult:
     """Append the accepted rows of ``checked``, whose ``rule`` names what a row breaks."""
-    checked, cols = checked.cache(), list(TABLES[table].columns)
+    checked, cols = stored(checked, "checked_rows"), list(TABLES[table].columns)
     clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
     accepted = F.col("rule").isNull() if mode == QUARANTINE else F.lit(clean)
     report = checked.select(*TABLES[table].key, "rule", accepted.alias("accepted"))
@@ -174,7 +178,7 @@ def _profile_update(db: Tables, table: str, changes: DataFrame, email_pattern: s
         clash = (new_table.join(shared, "email_address", "left_semi")
                  .join(changed_ids, F.col("id") == F.col("__changed"), "left_semi"))
         problems.append(V._violations(clash, table, F.lit("duplicate_email"), email))
-    violations = reduce(lambda a, b: a.unionByName(b), problems).cache()
+    violations = stored(reduce(lambda a, b: a.unionByName(b), problems), "violations")
     ok = violations.limit(1).count() == 0
     new_db = db.with_table(table, new_table) if ok else db
     return ChangeResult(new_db, violations, ok, (table,), violations)
@@ -216,14 +220,14 @@ def update_passwords(credentials: DataFrame, changes: DataFrame, kind: str,
     ch = changes.select(F.col(id_col).alias("__cid"), F.col("password").alias("__new"))
     twice = ch.groupBy("__cid").agg(F.count("*").alias("__n")).where("__n > 1")
     bad = ch.where(~F.coalesce(F.col("__new").rlike(pattern), F.lit(False)))
-    violations = (
+    violations = stored(
         twice.select(F.lit(table).alias("table_name"), F.array(F.col("__cid")).alias("row_key"),
                      F.lit("duplicate_change").alias("rule"), F.lit(None).cast("string")
                      .alias("value"))
         .unionByName(bad.select(F.lit(table).alias("table_name"),
                                 F.array(F.col("__cid")).alias("row_key"),
                                 F.lit("secret_format").alias("rule"),
-                                mask_secret(F.col("__new")).alias("value")))).cache()
+                                mask_secret(F.col("__new")).alias("value"))), "violations")
     ok = violations.limit(1).count() == 0
     if not ok:
         return credentials, violations, False
@@ -280,7 +284,7 @@ def append_validated(db: Tables, table: str, rows: DataFrame, mode: str = REJECT
     spec = TABLES[table]
     key = list(spec.key)
     b = _business_rules(db, table, rows.select(*spec.columns))
-    b = _batch_key_flags(b, db[table], key)
+    b = _batch_key_flags(b, db[table], key, spec.nullable_key)
     must = [k for k in key if k not in spec.nullable_key]
     rules = []
     if spec.required:
@@ -325,7 +329,7 @@ def register_customers(db: Tables, newcomers: DataFrame, mode: str = QUARANTINE)
         ("missing_service_centers", F.col("service_center_id").isNotNull() & ~F.col("__center_known")),
         ("password_format", ~F.coalesce(F.col("password").rlike(P.CUSTOMER_SECRET), F.lit(False))),
     ]))
-    checked = b.withColumn("rule", rule).cache()
+    checked = stored(b.withColumn("rule", rule), "checked_rows")
     result = _append(db, "customers", checked, mode)
     if result.accepted:
         secrets = checked.where(F.col("rule").isNull()).select(F.col("id").alias("customer_id"), "password")
@@ -343,8 +347,10 @@ RESTRICTS = tuple(r for r in REFERENCES if r.on_delete == "restrict") + EXTRA_RE
 
 def removed_rows(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame]:
     """Rows the delete would remove, per table: the named rows and their cascade closure."""
-    key = list(TABLES[table].key)
-    removed = {table: db[table].join(keys.select(*key).distinct(), key, "left_semi")}
+    spec = TABLES[table]
+    parts = {k: k in spec.nullable_key for k in spec.key}
+    named = keys.select(key_text(parts).alias("__named")).distinct()
+    removed = {table: db[table].join(named, key_text(parts) == F.col("__named"), "left_semi")}
     frontier = [table]
     while frontier:
         nxt = []
@@ -389,8 +395,7 @@ def delete_with_cascade(db: Tables, table: str, keys: DataFrame) -> ChangeResult
 
     Report: (table_name, row_key) of every removed row; empty when blocked.
     """
-    blockers = delete_blockers(db, table, keys).cache()
-    blocked = blockers.limit(1).count() > 0
+    blocked = delete_blockers(db, table, keys).limit(1).count() > 0
     removed = removed_rows(db, table, keys)
     if blocked:
         empty = db.spark.createDataFrame([], "table_name string, row_key array<string>")
@@ -433,7 +438,7 @@ def add_employees(db: Tables, employees: DataFrame, passwords: DataFrame,
         ("duplicate_key", F.col("__in_table") | F.col("__twice")),
         ("missing_employees", ~F.col("__employed")),
     ])
-    checked = pw.withColumn("rule", rule).cache()
+    checked = stored(pw.withColumn("rule", rule), "checked_rows")
     pw_clean = checked.where(F.col("rule").isNotNull()).limit(1).count() == 0
     ok = (staff.accepted and pw_clean) if mode == REJECT else True
     pw_accepted = F.col("rule").isNull() if mode == QUARANTINE else F.lit(ok)

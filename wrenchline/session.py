@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions
@@ -61,6 +61,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    For rows that several results need: they are computed once, take no executor memory
+    and outlive lost executors.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions_for(shuffled_bytes: int, cores: int, least: int = 128 * 1024 ** 2,
                            most: int = 1024 ** 3) -> int:
     """Initial shuffle partitions for ``shuffled_bytes`` on ``cores``.
