@@ -371,23 +371,18 @@ def removed_rows(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame
 
 
 def delete_blockers(db: Tables, table: str, keys: DataFrame) -> DataFrame:
-    """Rows whose restricting reference names a row the delete would remove."""
+    """Rows whose restricting reference names a row the delete would remove.
+
+    Rows that would go themselves block nothing. Each table that holds such references is scanned once.
+    """
     removed = removed_rows(db, table, keys)
-    out = []
-    for ref in RESTRICTS:
-        if ref.parent not in removed:
-            continue
-        gone = removed[ref.parent].select(
-            *[F.col(p).alias(f"__g{i}") for i, p in enumerate(ref.parent_columns)]).distinct()
-        cond = [F.col(c) == F.col(f"__g{i}") for i, c in enumerate(ref.columns)]
-        hit = db[ref.child].join(gone, cond, "left_semi")
-        if ref.child in removed:
-            hit = _without_rows(hit, removed[ref.child])
-        value = F.concat_ws("|", *[F.col(c) for c in ref.columns])
-        out.append(V._violations(hit, ref.child, F.lit(f"blocks_{ref.parent}"), value))
-    if not out:
+    rules = [r for r in RESTRICTS if r.parent in removed]
+    if not rules:
         return db.spark.createDataFrame([], V.VIOLATION_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), out)
+    gone = reduce(lambda a, b: a.unionByName(b), [
+        rows.select(F.lit(t).alias("table_name"), V.row_key(t).alias("row_key")) for t, rows in removed.items()])
+    blocking = V.held_references(db, rules).join(V.parent_keys(removed, rules), ["parent", "key"], "left_semi")
+    return V.reference_report(blocking.join(gone, ["table_name", "row_key"], "left_anti"), "blocks")
 
 
 def delete_with_cascade(db: Tables, table: str, keys: DataFrame) -> ChangeResult:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wrenchline.functions import patterns as P
-from wrenchline.operators.sizing import spread_nulls
+from wrenchline.operators.sizing import key_text, spread_nulls
 from wrenchline.schema import ALL_TABLES, REFERENCES, TABLES
 
 VIOLATION_SCHEMA = StructType([
@@ -93,20 +93,49 @@ def check_unique_emails(db) -> DataFrame:
     return _violations(hits, "customers", F.lit("duplicate_email"), F.col("email_address"))
 
 
+def held_references(db, references) -> DataFrame:
+    """(table_name, row_key, parent, key, value): every non-null reference, from one scan of each child table.
+
+    ``key`` is what the parent's columns named in ``parent`` must hold; ``value`` shows a reference of
+    several columns and is null where ``key`` does.
+    """
+    held = []
+    for child in dict.fromkeys(r.child for r in references):
+        pairs = F.array(*[F.struct(
+            F.lit(parent_name(r)).alias("parent"), key_text(dict.fromkeys(r.columns, False)).alias("key"),
+            (F.concat_ws("|", *r.columns) if len(r.columns) > 1 else F.lit(None).cast("string")).alias("value"))
+            for r in references if r.child == child])
+        held.append(db[child].select(F.lit(child).alias("table_name"), row_key(child).alias("row_key"),
+                                     F.inline(pairs)).where(F.col("key").isNotNull()))
+    return _union(held)
+
+
+def parent_name(reference) -> str:
+    return ".".join((reference.parent, *reference.parent_columns))
+
+
+def parent_keys(tables, references) -> DataFrame:
+    """(parent, key) of every row of ``tables`` that the references can name; each parent is read once."""
+    parents = {parent_name(r): r for r in references}
+    return _union([tables[r.parent].select(F.lit(name).alias("parent"),
+                                           key_text(dict.fromkeys(r.parent_columns, False)).alias("key"))
+                   for name, r in parents.items()])
+
+
+def reference_report(held: DataFrame, rule: str) -> DataFrame:
+    """Violations named ``rule`` and the parent table."""
+    return held.select("table_name", "row_key", F.concat(
+        F.lit(f"{rule}_"), F.substring_index("parent", ".", 1)).alias("rule"), F.coalesce("value", "key").alias("value"))
+
+
 def check_foreign_keys(db, references=REFERENCES) -> DataFrame:
     """Child rows whose non-null reference names no parent row (exact text).
 
-    Only distinct references meet the parent's keys; the few that are missing
-    then pick their rows, of which just the key and the reference are read.
+    All references of all tables meet all parents' keys in one join, so each child table is
+    scanned once, however many references it holds.
     """
-    out = []
-    for ref in references:
-        cols = list(ref.columns)
-        parent = db[ref.parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_columns, cols)])
-        missing = db[ref.child].select(*cols).dropna().distinct().join(parent, cols, "left_anti")
-        hits = db[ref.child].join(missing, cols, "left_semi")
-        out.append(_violations(hits, ref.child, F.lit(f"missing_{ref.parent}"), F.concat_ws("|", *cols)))
-    return _union(out)
+    missing = held_references(db, references).join(parent_keys(db, references), ["parent", "key"], "left_anti")
+    return reference_report(missing, "missing")
 
 
 def check_required_fields(db, strict: bool = False, tables: list[str] | None = None) -> DataFrame:
