@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchline.plans import analytics, approx, identity, invoices, operations, reports, retrieval, validation
+from wrenchline.plans import (
+    analytics,
+    approx,
+    identity,
+    invoices,
+    merging,
+    operations,
+    reordering,
+    reports,
+    retrieval,
+    validation,
+)
 from wrenchline.plans.changes import ChangeResult
 from wrenchline.session import new_work_dir
 from wrenchline.sources import snapshot
@@ -281,6 +292,17 @@ def store_change(result: ChangeResult, spark: SparkSession, purpose: str) -> str
     return folder
 
 
+def merge_customers_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """Customers removed because another has their email; the four changed tables are stored as new versions."""
+    result = merging.merge_customers_by_email(read_tables(spark, root))
+    store_change(result, spark, "merge_customers_by_email")
+    return result.report
+
+
+def reorder_from_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return reordering.reorder_from_forecast(read_tables(spark, root))
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return operations.customer_retention(read_tables(spark, root))
 

@@ -10,11 +10,14 @@ was never serviced).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, IntegerType, StringType, TimestampNTZType
 
-from wrenchline.schema import TABLES
+from wrenchline.schema import ALL_TABLES
+from wrenchline.sources.tables import table_path
 from wrenchline.sources.text_visits import parse_date_text, parse_time_text
 
 
@@ -38,7 +41,7 @@ def load_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 
     ``raw`` holds the table's columns as text. Rejects carry ``failed_column``.
     """
-    spec = TABLES[table]
+    spec = ALL_TABLES[table]
     typed, failed = [], None
     for f in spec.schema.fields:
         raw_col = F.col(f.name)
@@ -52,8 +55,30 @@ def load_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         failed = (F.when(bad, F.lit(f.name)) if failed is None
                   else failed.when(bad, F.lit(f.name)))
     failed = failed if failed is not None else F.lit(None).cast("string")
-    marked = raw.withColumn("__failed", failed).cache()
+    marked = raw.withColumn("__failed", failed)
     rows = marked.where(F.col("__failed").isNull()).select(*typed)
     rejects = marked.where(F.col("__failed").isNotNull()).withColumnRenamed(
         "__failed", "failed_column")
     return rows, rejects
+
+
+def load_tables(exported: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Load every exported table into the new folder ``target``; returns (table_name, lines, loaded, rejected).
+
+    Tables are written with their declared types, rejected rows as text under ``rejected/`` with
+    the column that could not be read. Counts are those of the written files; the load fails if a
+    line is in neither.
+    """
+    spark = next(iter(exported.values())).sparkSession
+    counts = []
+    for name, raw in exported.items():
+        written = []
+        for rows, folder in zip(load_table(raw, name), (target, f"{target}/rejected")):
+            path = table_path(folder, name)
+            rows.write.parquet(path)
+            written.append(spark.read.schema(rows.schema).parquet(path).count())
+        lines = raw.count()
+        if lines != sum(written):
+            raise RuntimeError(f"{name}: {lines} lines, but {written[0]} loaded and {written[1]} rejected")
+        counts.append((name, lines, *written))
+    return spark.createDataFrame(counts, "table_name string, lines bigint, loaded bigint, rejected bigint")

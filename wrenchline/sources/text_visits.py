@@ -1,7 +1,7 @@
 """Loading visits exported as text, with free-form dates and 12-hour clock times.
 
 Dates may be written ``yyyy-MM-dd``, ``d-MMM-yyyy`` (English month
-abbreviations, including ``Sept``) or ``MMMM d, yyyy``; times as ``h:mm AM``.
+abbreviations, including ``Sept``) or ``MMMM d, yyyy``; times as ``h:mm AM`` or ``h:mm:ss AM``.
 A non-empty field that reads in none of these forms rejects the line; an
 empty field is simply null. Parsing uses Spark's ``try_`` parsers, so a bad
 line never fails the job.
@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DATE_FORMATS = ("yyyy-MM-dd", "d-MMM-yyyy", "MMMM d, yyyy")
-TIME_FORMAT = "h:mm a"
+# How a text of each accepted form begins, or what it holds, and the form. A text is only parsed in
+# its own form, since a failed attempt costs far more than a match.
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{1,2}-[A-Za-z]": "d-MMM-yyyy", r"^[A-Za-z]+ \d": "MMMM d, yyyy"}
+TIME_FORMATS = {r"^\d+:\d+ ": "h:mm a", r"^\d+:\d+:": "h:mm:ss a"}
+
+
+def _parse(text: Column, formats: dict[str, str]) -> Column:
+    return F.coalesce(*[F.when(text.rlike(look), F.try_to_timestamp(text, F.lit(form)))
+                        for look, form in formats.items()])
 
 
 def _blank(text: Column) -> Column:
@@ -23,13 +30,15 @@ def _blank(text: Column) -> Column:
 def parse_date_text(text: Column) -> Column:
     """First of the accepted date forms that reads the text, else null."""
     t = F.regexp_replace(F.trim(text), r"(?i)(^|[^a-z])Sept($|[^a-z])", "$1Sep$2")
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("date") for f in DATE_FORMATS])
+    return _parse(t, DATE_FORMATS).cast("date")
 
 
 def parse_time_text(text: Column) -> Column:
-    """Seconds after midnight of an ``h:mm AM/PM`` time, else null."""
-    ts = F.try_to_timestamp(F.trim(text), F.lit(TIME_FORMAT))
-    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("int")
+    """Seconds after midnight of an ``h:mm AM/PM`` or ``h:mm:ss AM/PM`` time, else null."""
+    # An array of one binds the parsed time to a name, so that it is parsed once and not per part.
+    seconds = F.transform(F.array(_parse(F.trim(text), TIME_FORMATS)),
+                          lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+    return F.element_at(seconds, 1).cast("int")
 
 
 def parse_text_visits(lines: DataFrame) -> DataFrame:
