@@ -1,11 +1,13 @@
 """Stream and feed jobs: batch-independent results, resume after a stop, resends once."""
 
 import os
+from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 import oracle
 from wrenchline import jobs
@@ -13,6 +15,7 @@ from wrenchline.plans import analytics, invoices, reference_sql
 from wrenchline.sources.tables import read_tables
 from wrenchline.streaming import ingest
 from wrenchline.streaming import visits as streams
+from wrenchline.streaming.feed import KeyedVersions
 
 
 @pytest.fixture(scope="module")
@@ -113,5 +116,22 @@ def test_job_goes_on_in_its_folder_and_reads_only_touched_months(spark, small, t
     ledger = streams.VisitJob(spark, work).ledger()
     assert ledger.read().select("batch_id").distinct().count() == 2
     one = ledger.read(months=spark.createDataFrame([("2015-03",)], "month string"))
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "2015-03" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert one.inputFiles() and all("/month=2015-03/" in f for f in one.inputFiles())
+
+
+def test_old_result_versions_are_folded_into_a_base(spark, tmp_path):
+    schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
+    store = KeyedVersions(spark, str(tmp_path / "v"), ["key"], schema, fold_every=3)
+
+    def write(batch_id):
+        rows = [("same", batch_id), (f"own{batch_id}", 0), (None, batch_id), (None, -batch_id)]
+        store.write(spark.createDataFrame(rows, schema), batch_id)
+
+    for i in range(8):
+        write(i)
+    want = Counter([("same", 7), (None, 7), (None, -7), *((f"own{i}", 0) for i in range(8))])
+    assert Counter(map(tuple, store.read().collect())) == want
+    assert list(store.folders()) == [5, 6, 7] and store.folders()[5].endswith("base=6")
+    write(6)
+    assert Counter(map(tuple, store.read().collect())) == want
+    assert Counter(map(tuple, store.read(before=6).where("key = 'same'").collect())) == {("same", 5): 1}

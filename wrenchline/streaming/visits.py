@@ -153,7 +153,7 @@ def stream_car_state(job: VisitJob, feed_path: str, cars: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         new = ledger.add(batch, batch_id).where(
             F.col("license_plate_number").isNotNull() & F.col("service_date").isNotNull())
-        prev = _touching(out.read(), new.select(*keys), keys)
+        prev = _touching(out.read(batch_id), new.select(*keys), keys)
         both = new.select(*CAR_STATE.fieldNames()).unionByName(prev)
         best = both.groupBy(*keys).agg(F.max(F.struct("service_date", "id", "service_type"))
                                        .alias("s"))
@@ -243,7 +243,7 @@ def incremental_invoices(job: VisitJob, feed_path: str, db: Tables, as_of: dt.da
         if as_of is not None:
             new = new.where(F.col("service_date") <= F.lit(as_of))
         batch_day = new.groupBy("customer_id").agg(F.max("service_date").alias("__new_day"))
-        prev = (out.read().groupBy("customer_id").agg(F.max("latest_day").alias("__old_day"))
+        prev = (out.read(batch_id).groupBy("customer_id").agg(F.max("latest_day").alias("__old_day"))
                 .withColumnRenamed("customer_id", "__cid"))
         days = (batch_day.join(prev, F.col("customer_id") == F.col("__cid"), "left")
                 .where(F.col("__old_day").isNull() | (F.col("__new_day") >= F.col("__old_day")))
