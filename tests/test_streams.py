@@ -115,8 +115,9 @@ def test_job_goes_on_in_its_folder_and_reads_only_touched_months(spark, small, t
     assert rows(done) == oracle.rows_of_duck(oracle.duck(small), reference_sql("stream_daily_center_visits"))
     ledger = streams.VisitJob(spark, work).ledger()
     assert ledger.read().select("batch_id").distinct().count() == 2
-    one = ledger.read(months=spark.createDataFrame([("2015-03",)], "month string"))
-    assert one.inputFiles() and all("/month=2015-03/" in f for f in one.inputFiles())
+    one = ledger.read(months=["2015-03"])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "2015-03" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
 
 
 def test_old_result_versions_are_folded_into_a_base(spark, tmp_path):

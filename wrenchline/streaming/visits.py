@@ -33,7 +33,7 @@ from wrenchline.streaming.feed import (
     KeyedVersions,
     Ledger,
     feed_stream,
-    month_key,
+    months_of,
     null_safe_cond,
     run_batches,
 )
@@ -64,10 +64,6 @@ class VisitJob:
         return KeyedVersions(self.spark, f"{self.work}/{name}", keys, schema)
 
 
-def _months_of(df: DataFrame, date_col: str = "service_date") -> DataFrame:
-    return df.select(month_key(F.col(date_col)).alias("month")).distinct()
-
-
 def _touching(hist: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
     t = touched.select(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)]).distinct()
     return hist.join(t, null_safe_cond(keys, "__t"), "left_semi")
@@ -92,7 +88,7 @@ def stream_daily_center_visits(job: VisitJob, feed_path: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = ledger.add(batch, batch_id)
-        hist = _touching(ledger.read(batch_id, _months_of(new)), new.select(*keys), keys)
+        hist = _touching(ledger.read(batch_id, months_of(new, "service_date")), new.select(*keys), keys)
         out.write(hist.groupBy(*keys).agg(F.countDistinct("id").alias("visits"),
                                           F.countDistinct("license_plate_number").alias("cars")),
                   batch_id)
@@ -126,7 +122,7 @@ def daily_visits_with_lateness_cutoff(job: VisitJob, feed_path: str,
         new = ledger.add(batch.where(F.col("service_date").isNotNull()), batch_id)
         new.where(~ok).select(*VISITS.fieldNames()).write.mode("overwrite").parquet(
             f"{job.work}/late/batch_id={batch_id}")
-        hist = _touching(ledger.read(batch_id, _months_of(new)), new.select(*keys), keys)
+        hist = _touching(ledger.read(batch_id, months_of(new, "service_date")), new.select(*keys), keys)
         out.write(hist.groupBy(*keys).agg(
             F.countDistinct(F.when(ok, F.col("id"))).alias("on_time_visits"),
             F.countDistinct(F.when(~ok, F.col("id"))).alias("late_visits")), batch_id)
@@ -176,7 +172,7 @@ def stream_center_revenue(job: VisitJob, feed_path: str, db: Tables,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = ledger.add(batch, batch_id)
-        hist = _touching(ledger.read(batch_id, _months_of(new)), new.select(*keys), keys)
+        hist = _touching(ledger.read(batch_id, months_of(new, "service_date")), new.select(*keys), keys)
         lines = service_lines(db, hist.select(*VISITS.fieldNames()),
                               keep=("service_center_id", "service_date", "license_plate_number"))
         priced = priced_lines(db, lines)
@@ -202,8 +198,8 @@ def stream_weekly_mechanic_hours(job: VisitJob, feed_path: str, db: Tables,
         new = ledger.add(batch, batch_id).withColumn(
             "week_start", week_start(F.col("service_date")))
         # A week can span two months: read the months of each touched week's start and end.
-        months = _months_of(new, "week_start").unionByName(
-            _months_of(new.withColumn("__end", F.date_add("week_start", 6)), "__end")).distinct()
+        ends = new.select(F.explode(F.array("week_start", F.date_add("week_start", 6))).alias("day"))
+        months = months_of(ends, "day")
         hist = ledger.read(batch_id, months).withColumn(
             "week_start", week_start(F.col("service_date")))
         hist = _touching(hist, new.select(*keys), keys)
@@ -248,7 +244,7 @@ def incremental_invoices(job: VisitJob, feed_path: str, db: Tables, as_of: dt.da
         days = (batch_day.join(prev, F.col("customer_id") == F.col("__cid"), "left")
                 .where(F.col("__old_day").isNull() | (F.col("__new_day") >= F.col("__old_day")))
                 .select("customer_id", F.col("__new_day").alias("latest_day")))
-        hist = ledger.read(batch_id, _months_of(days, "latest_day"))
+        hist = ledger.read(batch_id, months_of(days, "latest_day"))
         visits = hist.join(days.withColumnRenamed("latest_day", "service_date"),
                            ["customer_id", "service_date"], "left_semi")
         bills = invoices_for_visits(db, visits.select(*VISITS.fieldNames()))
