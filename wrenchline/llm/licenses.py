@@ -1,7 +1,8 @@
-"""License notices in documents: exact phrases, and blocks that hold most of a known notice."""
+"""Licenses in documents: exact phrases, and blocks that hold most of a license's terms."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from math import ceil
 
@@ -11,23 +12,56 @@ from pyspark.sql import functions as F
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"),
            ("mit license", "mit"))
 
-# The telling sentence of common notices, by label, and the words in it that set them apart from their neighbours.
-TEMPLATES = (
-    ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                   "and associated documentation files", "associated"),
-    ("mit-release", "released under the mit license", "mit license"),
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache 2 0"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "gnu general public 3"),
-    ("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the "
-                   "gnu general public license", "gnu general public license"),
-    ("bsd-notice", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2 0"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
-)
-# Words that name another license when they stand between telling words, as any number does.
-OTHERS = "apache|bsd|gpl|mozilla|lesser|library|affero|sa|nd"
-STEP = 32
+# What each license tells its reader first, as its steward publishes it.
+TEMPLATES = {
+    "mit-terms": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software.""",
+    "isc-terms": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. The software
+        is provided "as is" and the author disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness.""",
+    "bsd-terms": """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+        the distribution.""",
+    "apache-2.0-terms": """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+        required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
+    "gnu-terms": """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+        even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+        License for more details.""",
+    "mpl-2.0-terms": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "zlib-terms": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+        for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions: The origin of this software must not be misrepresented; you must not claim that you wrote
+        the original software.""",
+    "unlicense-terms": """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
+}
+# Licenses that share their terms but for a word: (terms, word, further label).
+VARIANTS = (("gnu-terms", "lesser", "lgpl"), ("gnu-terms", "affero", "agpl"))
+# More words than any template has.
+STEP = 128
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -59,10 +93,8 @@ def phrase_places(words: Column, phrases=PHRASES) -> Column:
     return F.concat(*found)
 
 
-def telling_pattern(telling: str) -> str:
-    """Matches space-separated words where the telling ones follow each other, at most five others between two."""
-    gap = rf"(?:(?!(?:v?[0-9]+|{OTHERS}) )[^ ]+ ){{0,5}}"
-    return " " + gap.join(f"v?{word} " if word.isdigit() else f"{word} " for word in telling.split())
+def template_words(text: str) -> list[str]:
+    return sorted(set(re.findall(r"[a-z0-9]+", text.lower())))
 
 
 def token_order(words: DataFrame, vocabulary: list[str]) -> dict[str, int]:
@@ -72,53 +104,55 @@ def token_order(words: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return dict.fromkeys(vocabulary, 0) | {r["token"]: r["count"] for r in counts.collect()}
 
 
-def blocks_like_templates(words: DataFrame, keys: list[str], templates=TEMPLATES, threshold: float = 0.8,
-                          step: int = STEP) -> DataFrame:
-    """(``keys``, label, score) for each block of ``2 * step`` words holding enough of a template.
+def blocks_like_templates(words: DataFrame, keys: list[str], templates: dict[str, str] = TEMPLATES,
+                          threshold: float = 0.8, step: int = STEP) -> DataFrame:
+    """(``keys``, start, label, score, block) of each block of ``2 * step`` words that holds enough of a template.
 
-    An exact set-similarity join. The score is the share of a template's distinct words found
-    in the block, which must also hold the words that tell the template from similar notices.
-    Blocks overlap by half, so a notice of up to ``step`` words lies whole in one.
-    Filters, none of which loses a match:
+    An exact set-similarity join: the score is the share of a template's distinct words found in
+    the block, whatever their order. Blocks start every ``step`` words, so terms of up to ``step`` words
+    lie whole in one. Filters, none of which loses a match:
 
     * prefix: with the template's words ordered from globally rarest to most frequent, a match
       must hold one of the first ``size - needed + 1``;
     * length: a block with fewer words than needed cannot match;
     * position: the first shared word at place p leaves at most ``size - p`` shared words.
     """
-    sets = {label: sorted(set(text.split())) for label, text, _ in templates}
-    patterns = {label: telling_pattern(telling) for label, _, telling in templates}
+    sets = {label: template_words(text) for label, text in templates.items()}
     seen = token_order(words, sorted(set().union(*sets.values())))
     prefixes = []
     for label, tokens in sets.items():
         tokens = sorted(tokens, key=lambda t: (seen[t], t))
         needed = ceil(threshold * len(tokens) - 1e-9)
-        prefixes += [(t, label, tokens, p, needed, patterns[label]) for p, t in enumerate(tokens[:len(tokens) - needed + 1])]
+        prefixes += [(t, label, tokens, p, needed) for p, t in enumerate(tokens[:len(tokens) - needed + 1])]
     table = F.broadcast(words.sparkSession.createDataFrame(
-        prefixes, "token string, label string, tokens array<string>, place int, needed int, telling string"))
+        prefixes, "token string, label string, tokens array<string>, place int, needed int"))
     rare = F.array(*(F.lit(t) for t in sorted({p[0] for p in prefixes})))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - step, F.lit(1)), F.lit(step))
-    blocks = (words.where(F.arrays_overlap("words", rare))
-              .select(*keys, F.explode(F.transform(starts, lambda s: F.slice("words", s, 2 * step))).alias("block"))
-              .select(*keys, "block", F.explode(F.array_intersect("block", rare)).alias("token")))
-    shared = F.size(F.array_intersect("block", "tokens"))
-    told = F.rlike(F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" ")), F.col("telling"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step - 1, F.lit(0)), F.lit(step))
+    cut = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, 2 * step).alias("block")))
+    blocks = (words.where(F.arrays_overlap("words", rare)).select(*keys, F.inline(cut))
+              .select(*keys, "start", "block", F.explode(F.array_intersect("block", rare)).alias("token")))
     return (blocks.join(table, "token")
             .where((F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("place") >= F.col("needed")))
-            .withColumn("shared", shared).where((F.col("shared") >= F.col("needed")) & told)
-            .groupBy(*keys, "label").agg(F.max(F.col("shared") / F.size("tokens")).alias("score")))
+            .withColumn("shared", F.size(F.array_intersect("block", "tokens"))).where("shared >= needed")
+            .groupBy(*keys, "start", "label").agg(F.max(F.col("shared") / F.size("tokens")).alias("score"),
+                                                  F.first("block").alias("block")))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases=PHRASES,
-                  templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """License findings of every row: exact phrases, and labels of notices met to ``threshold``.
+                  templates: dict[str, str] = TEMPLATES, threshold: float = 0.8, variants=VARIANTS) -> DataFrame:
+    """License findings of every row: exact phrases, and labels of license terms met to ``threshold``.
+
+    A block that meets terms which several licenses share also gets the label of the variant whose word it holds.
 
     Returns (``id_col``, n_words, n_base, first_word, last_word, base_labels, labels, score).
     A null text has no words; repeated rows give equal results; a null id stays null.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("tag"), license_words(text).alias("words"))
+    further = F.array(*[F.when((F.col("label") == terms) & F.array_contains("block", word), F.lit(label))
+                        for terms, word, label in variants])
     found = (blocks_like_templates(words, ["tag"], templates, threshold)
+             .select("tag", "score", F.explode(F.array_compact(F.concat(F.array("label"), further))).alias("label"))
              .groupBy("tag").agg(F.collect_set("label").alias("close"), F.max("score").alias("score")))
     base = words.select("id", "tag", F.size("words").cast("long").alias("n_words"),
                         phrase_places(F.col("words"), phrases).alias("places"))
