@@ -18,9 +18,11 @@ from wrenchline.plans import (
     invoices,
     merging,
     operations,
+    payroll,
     reordering,
     reports,
     retrieval,
+    upkeep,
     validation,
 )
 from wrenchline.plans.changes import ChangeResult
@@ -303,6 +305,28 @@ def reorder_from_forecast(spark: SparkSession, root: str) -> DataFrame:
     return reordering.reorder_from_forecast(read_tables(spark, root))
 
 
+def correct_visit_references(spark: SparkSession, root: str) -> DataFrame:
+    """Every corrected value on visits; the corrected visits are stored as a new version."""
+    result = upkeep.correct_visit_references(read_tables(spark, root))
+    store_change(result, spark, "correct_visit_references")
+    return result.report
+
+
+def erase_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose data were erased; both changed tables are stored as new versions."""
+    result = upkeep.erase_inactive_customers(read_tables(spark, root))
+    store_change(result, spark, "erase_inactive_customers")
+    return result.report
+
+
+def run_payroll(spark: SparkSession, root: str) -> DataFrame:
+    return payroll.run_payroll(read_tables(spark, root))[0]
+
+
+def part_survival(spark: SparkSession, root: str) -> DataFrame:
+    return operations.part_survival(read_tables(spark, root))
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return operations.customer_retention(read_tables(spark, root))
 

@@ -89,3 +89,25 @@ def stock_movements(db) -> DataFrame:
     balance = F.sum(F.col("received") - F.col("shipped") - F.col("used")).over(
         Window.partitionBy(*keys[:3]).orderBy("month_start"))
     return months.withColumn("net_to_date", balance)
+
+
+def part_survival(db) -> DataFrame:
+    """Share of each part still in use by age in months of 30 days, parts that were never replaced included.
+
+    A part is fitted on a car once a day at most, and replaced when the car next gets the same part.
+    Parts in use age until the last visit on record. The share is the product, over all ages at which
+    parts were replaced, of one less the replaced among those that reached the age.
+    """
+    fitted = service_lines(db, keep=("license_plate_number", "service_date")).select(
+        "license_plate_number", "part_id", "service_date").dropna().distinct()
+    following = F.lead("service_date").over(
+        Window.partitionBy("license_plate_number", "part_id").orderBy("service_date"))
+    today = db["service_history"].agg(F.max("service_date")).scalar()
+    ages = fitted.withColumn("next", following).select("part_id", F.col("next").isNotNull().alias("over"), F.floor(
+        F.datediff(F.coalesce("next", today), "service_date") / 30).cast("int").alias("age_months"))
+    counts = ages.groupBy("part_id", "age_months").agg(F.count("*").alias("n"), F.count_if("over").alias("replaced"))
+    part = Window.partitionBy("part_id")
+    reached = F.sum("n").over(part.orderBy(F.desc("age_months")))
+    left = F.product(1 - F.col("replaced") / F.col("at_risk")).over(part.orderBy("age_months"))
+    return counts.withColumn("at_risk", reached).where("replaced > 0").select(
+        "part_id", "age_months", "at_risk", "replaced", left.alias("survival"))
