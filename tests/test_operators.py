@@ -223,8 +223,13 @@ def test_location_distributor_and_notice_rules(spark):
     db = make_db(spark, distributors=[("D0001", "One")], parts=[dict(id="P0001")], distributor_inventory=stock)
     assert sorted((r.rule, r.value) for r in validation.validate_distributor_stock(db).collect()) == [
         ("missing_distributors", "D0009"), ("missing_parts", "P0009"), ("negative_window", "-1")]
-    notices = spark.createDataFrame([("N0001",), ("M1",)], "id string")
-    assert [r.value for r in validation.notification_rules(notices).collect()] == ["M1"]
+    notices = spark.createDataFrame(
+        [("xN0001", None, "late", "S0001"), ("M1", None, None, "S9"), ("N0002", None, None, None), ("N0003", None, "", "S9"),
+         ("N0004", None, "late", None)],
+        "id string, starting_date date, order_message string, service_center_id string")
+    centers = make_db(spark, service_centers=[dict(id="S0001")])["service_centers"]
+    assert {(r.row_key[0], r.rule, r.value) for r in validation.notification_rules(notices, centers).collect()} == {
+        ("M1", "id_format", "M1"), ("N0002", "required_missing", None), ("N0003", "missing_service_centers", "S9")}
 
 
 def test_shuffle_partitions_follow_input_size():

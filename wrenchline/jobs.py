@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wrenchline.plans import (
     analytics,
     approx,
+    closing,
     identity,
     invoices,
     merging,
@@ -305,6 +306,11 @@ def reorder_from_forecast(spark: SparkSession, root: str) -> DataFrame:
     return reordering.reorder_from_forecast(read_tables(spark, root))
 
 
+def close_month(spark: SparkSession, root: str, books: str | None = None) -> DataFrame:
+    """The last month's figures by center. ``books`` names the folder that remembers closed months."""
+    return closing.close_month(read_tables(spark, root), books or new_work_dir(spark, "books"))
+
+
 def correct_visit_references(spark: SparkSession, root: str) -> DataFrame:
     """Every corrected value on visits; the corrected visits are stored as a new version."""
     result = upkeep.correct_visit_references(read_tables(spark, root))

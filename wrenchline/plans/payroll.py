@@ -19,12 +19,11 @@ def run_payroll(db) -> tuple[DataFrame, DataFrame]:
     aside. Hourly staff get their rate for these hours, monthly staff their salary; the pay is null
     for other kinds and for missing or negative amounts.
     """
-    months = db["service_history"].agg(month_start(F.min("service_date")).alias("first"),
-                                       month_start(F.max("service_date")).alias("last"))
-    begin = F.greatest("first", month_start(F.col("starting_date")))
-    calendar = F.when(begin <= F.col("last"), F.sequence(begin, F.col("last"), F.expr("interval 1 month")))
-    due = (db["employees"].crossJoin(F.broadcast(months))
-           .select(F.col("id").alias("employee_id"), "compensation", "payroll_frequency", F.explode(calendar).alias("month_start")))
+    first, last = (db["service_history"].agg(month_start(f("service_date"))).scalar() for f in (F.min, F.max))
+    employees = db["employees"].withColumns({"last": last, "begin": F.greatest(first, month_start(F.col("starting_date")))})
+    calendar = F.when(F.col("begin") <= F.col("last"), F.sequence("begin", "last", F.expr("interval 1 month")))
+    due = employees.select(
+        F.col("id").alias("employee_id"), "compensation", "payroll_frequency", F.explode(calendar).alias("month_start"))
     staff = (db["employees"].dropna(subset=["service_center_id", "name"])
              .groupBy("service_center_id", name_key(F.col("name")).alias("key"))
              .agg(F.count("*").alias("n"), F.min("id").alias("employee_id"),

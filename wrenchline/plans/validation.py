@@ -73,7 +73,7 @@ def check_primary_keys(db, tables: list[str] | None = None) -> DataFrame:
     """Repeated keys (one row per key value, value = row count) and null key parts."""
     out = []
     for t in tables or list(TABLES):
-        spec = TABLES[t]
+        spec = ALL_TABLES[t]
         df = db[t]
         must = [k for k in spec.key if k not in spec.nullable_key]
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in must])
@@ -404,12 +404,18 @@ def validate_credentials(db) -> DataFrame:
     return _union(out)
 
 
-def notification_rules(notices: DataFrame) -> DataFrame:
-    """Notifications (id, ...): the id must contain N followed by four digits."""
-    bad = notices.where(not_found(F.col("id"), P.NOTICE))
-    return bad.select(F.lit("notifications").alias("table_name"),
-                      F.array(F.col("id")).alias("row_key"), F.lit("id_format").alias("rule"),
-                      F.col("id").alias("value"))
+def notification_rules(notices: DataFrame, centers: DataFrame) -> DataFrame:
+    """Violations of notices (id, starting_date, order_message, service_center_id).
+
+    An id must hold N and four digits, a notice a date or a message, and its center must exist.
+    """
+    center = F.col("service_center_id")
+    found = flag_first(_unknown(notices, "service_center_id", centers, "__no_center"), [
+        ("id_format", not_found(F.col("id"), P.NOTICE), F.col("id")),
+        ("required_missing", F.col("starting_date").isNull() & F.col("order_message").isNull(), F.lit(None)),
+        ("missing_service_centers", center.isNotNull() & F.col("__no_center"), center),
+    ]).where("broken is not null")
+    return found.select(F.lit("notifications").alias("table_name"), F.array("id").alias("row_key"), "broken.*")
 
 
 def business_rules(db) -> DataFrame:
@@ -417,13 +423,13 @@ def business_rules(db) -> DataFrame:
         validate_service_centers(db), validate_employees(db), validate_customers(db),
         validate_cars(db), validate_parts(db), validate_catalogue(db),
         validate_center_inventory(db), validate_visits(db), validate_warranties(db),
-        validate_orders(db), validate_locations(db),
+        validate_orders(db), validate_locations(db), validate_distributor_stock(db), validate_credentials(db),
     ])
 
 
 def audit_tables(db) -> DataFrame:
     """Every key, uniqueness, reference, required-field and business-rule violation, once."""
     return _union([
-        check_primary_keys(db), check_unique_emails(db), check_foreign_keys(db),
+        check_primary_keys(db, list(ALL_TABLES)), check_unique_emails(db), check_foreign_keys(db),
         check_required_fields(db), business_rules(db),
     ]).distinct()
