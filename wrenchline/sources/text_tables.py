@@ -11,6 +11,7 @@ was never serviced).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,23 +63,26 @@ def load_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def load_tables(exported: Mapping[str, DataFrame], target: str) -> DataFrame:
+def load_tables(exported: Mapping[str, DataFrame], target: str, at_once: int = 4) -> DataFrame:
     """Load every exported table into the new folder ``target``; returns (table_name, lines, loaded, rejected).
 
     Tables are written with their declared types, rejected rows as text under ``rejected/`` with
     the column that could not be read. Counts are those of the written files; the load fails if a
-    line is in neither.
+    line is in neither. Small tables leave most of a cluster idle, so ``at_once`` are loaded side by side.
     """
     spark = next(iter(exported.values())).sparkSession
-    counts = []
-    for name, raw in exported.items():
+
+    def load(name: str) -> tuple[str, int, int, int]:
         written = []
-        for rows, folder in zip(load_table(raw, name), (target, f"{target}/rejected")):
+        for rows, folder in zip(load_table(exported[name], name), (target, f"{target}/rejected")):
             path = table_path(folder, name)
             rows.write.parquet(path)
             written.append(spark.read.schema(rows.schema).parquet(path).count())
-        lines = raw.count()
+        lines = exported[name].count()
         if lines != sum(written):
             raise RuntimeError(f"{name}: {lines} lines, but {written[0]} loaded and {written[1]} rejected")
-        counts.append((name, lines, *written))
+        return name, lines, *written
+
+    with ThreadPoolExecutor(at_once) as pool:
+        counts = list(pool.map(load, exported))
     return spark.createDataFrame(counts, "table_name string, lines bigint, loaded bigint, rejected bigint")
