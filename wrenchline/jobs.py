@@ -22,12 +22,13 @@ from wrenchline.plans import (
     payroll,
     reordering,
     reports,
+    rescheduling,
     retrieval,
     upkeep,
     validation,
 )
 from wrenchline.plans.changes import ChangeResult
-from wrenchline.session import new_work_dir
+from wrenchline.session import new_work_dir, ship_library
 from wrenchline.sources import snapshot
 from wrenchline.sources.tables import read_tables, table_path
 from wrenchline.streaming import ingest
@@ -318,6 +319,14 @@ def correct_visit_references(spark: SparkSession, root: str) -> DataFrame:
     return result.report
 
 
+def reassign_overbooked_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every double-booked visit and who takes it over; the visits are stored as a new version."""
+    ship_library(spark)
+    result = rescheduling.reassign_overbooked_visits(read_tables(spark, root))
+    store_change(result, spark, "reassign_overbooked_visits")
+    return result.report
+
+
 def erase_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose data were erased; both changed tables are stored as new versions."""
     result = upkeep.erase_inactive_customers(read_tables(spark, root))
