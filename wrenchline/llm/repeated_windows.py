@@ -3,16 +3,16 @@
 Emitting every window of a corpus would multiply its size, so windows are handled in runs.
 Each window picks one *anchor* among the contexts that lie wholly inside it, by content alone:
 equal windows pick the same anchor at the same offset. Consecutive windows mostly share their
-anchor, so a text gives one row per anchor: the hash of its context and the hash of all text
-that its windows cover.
+anchor, so a text gives one row per anchor: its name, which follows from the context (its hash,
+unless the caller names anchors), and the hash of all text that its windows cover.
 
-1. Rows whose context occurs once have no repeated window and go.
-2. Rows equal in context and covered text form a class; all their windows repeat.
-3. Where one context has several classes, only part of the windows may repeat. One member of
-   each class brings the tokens beside the context. Sorting these in suffix order gives the
-   common lengths of neighbours, and from them, for each offset, the groups of equal windows.
+1. Rows whose name occurs once have no repeated window and go.
+2. Rows equal in name and covered text form a class; all their windows repeat.
+3. Where one name has several classes, only part of the windows may repeat. One member of
+   each class brings the tokens that the name does not vouch for. Sorting these in suffix order gives
+   the common lengths of neighbours, and from them, for each offset, the groups of equal windows.
 
-Rows of one class are only counted and minimised, never gathered. Where one context has more
+Rows of one class are only counted and minimised, never gathered. Where one name has more
 than ``CROWDED`` classes, each of their windows becomes a named row of its own instead, so that
 Spark spreads them over all tasks.
 """
@@ -41,21 +41,31 @@ ANCHOR_SCHEMA = "id long, tag int, at int, lo short, hi short, context long, who
 
 @dataclass(frozen=True)
 class Windows:
-    """``length`` tokens a window, of which ``context`` tokens name the anchor."""
+    """``length`` tokens a window, of which ``context`` tokens decide the anchor's name.
+
+    With ``vouched`` anchors of one name have equal contexts; otherwise these are compared too.
+    """
 
     length: int
     context: int
+    vouched: bool = True
 
     @property
     def slack(self) -> int:
         return self.length - self.context
 
+    @property
+    def gap(self) -> int:
+        """Tokens from the anchor on that need no comparison."""
+        return self.context if self.vouched else 0
+
 
 def anchor_rows(hashes: SpanHashes, offsets: np.ndarray, shape: Windows,
-                prefer: np.ndarray | None = None) -> dict[str, np.ndarray]:
+                marks: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
     """Anchors of all windows of the texts that ``offsets`` delimit.
 
-    ``prefer`` ranks contexts by content (smallest wins); without it their hashes do.
+    ``marks`` has the name and the rank (smallest wins) of each context, both by content;
+    without it their hashes are both.
     ``lo`` and ``hi`` are the distances from the first token of the last and first
     window to the anchor.
     """
@@ -63,8 +73,8 @@ def anchor_rows(hashes: SpanHashes, offsets: np.ndarray, shape: Windows,
     sizes = np.diff(offsets)
     if not (sizes >= shape.length).any():
         return {k: np.zeros(0, np.int64) for k in ("doc", "at", "lo", "hi", "context", "whole")}
-    context = hashes.sliding(shape.context)
-    rank = (context if prefer is None else prefer[:len(context)]) & ~LOW
+    context, rank = marks or (hashes.sliding(shape.context),) * 2
+    rank = rank & ~LOW
     rank |= np.arange(len(context), dtype=np.uint64)
     anchor = (sliding_min(rank, shape.slack + 1) & LOW).astype(np.int64)
     long = np.flatnonzero(sizes >= shape.length)
@@ -107,11 +117,11 @@ def equal_windows(group: np.ndarray, left: np.ndarray, right: np.ndarray, lo: np
                   hi: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each offset: (offset, rows with a window there, number of each row's equality class).
 
-    ``left`` holds the tokens before the context from the nearest outwards, ``right`` those
-    after it. A window with ``offset`` tokens before the context equals another when so many
-    left tokens and the rest of the right tokens agree.
+    ``left`` holds the tokens before the anchor from the nearest outwards, ``right`` those
+    after what its name vouches for; zeros stand for tokens outside a row's windows. A window with
+    ``offset`` left tokens equals another when these and the rest of the right tokens agree.
     """
-    slack = left.shape[1]
+    beside = right.shape[1]
     left_order, left_common = suffix_ranks(left, group)
     right_order, right_common = suffix_ranks(right, group)
     left_id, right_id = np.empty(len(group), np.int64), np.empty(len(group), np.int64)
@@ -120,18 +130,14 @@ def equal_windows(group: np.ndarray, left: np.ndarray, right: np.ndarray, lo: np
         if not len(rows):
             continue
         left_id[left_order] = np.cumsum(left_common < offset)
-        right_id[right_order] = np.cumsum(right_common < slack - offset)
+        right_id[right_order] = np.cumsum(right_common < beside - offset)
         _, number = np.unique(left_id[rows] * (len(group) + 1) + right_id[rows], return_inverse=True)
         yield offset, rows, number
 
 
-def padded(tokens: np.ndarray, start: int, stop: int, begin: int, end: int) -> np.ndarray:
-    """tokens[start:stop], with zeros where that leaves the text at begin:end."""
-    out = np.zeros(stop - start, tokens.dtype)
-    a, b = max(start, begin), min(stop, end)
-    if b > a:
-        out[a - start:b - start] = tokens[a:b]
-    return out
+def padded(tokens: np.ndarray, size: int) -> bytes:
+    """The tokens' bytes, filled up with zeros to ``size`` tokens."""
+    return tokens.tobytes().ljust(size * tokens.itemsize, b"\0")
 
 
 def runs_of(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -149,12 +155,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
                    arrays: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]],
-                   prefer: Callable[[np.ndarray, np.ndarray, SpanHashes], np.ndarray] | None = None,
+                   mark: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None,
                    across_ids: bool = False, keep_first: bool = False) -> DataFrame:
     """(id, tag, spans) of every text with repeated windows; spans are token ranges, end exclusive.
 
     ``docs`` has id, tag and text. ``arrays`` turns a text column into chunks of (first row,
-    tokens, offsets). A window counts as repeated if it also starts anywhere else; with
+    tokens, offsets); ``mark`` names and ranks their contexts (see ``anchor_rows``). A window counts as repeated if it also starts anywhere else; with
     ``keep_first`` only if it also starts earlier, by (id, position); with ``across_ids``
     only if it also starts under a smaller id.
     """
@@ -166,7 +172,7 @@ def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
             for begin, values, offsets in arrays(batch.column("text")):
                 hashes = SpanHashes(values)
                 rows = anchor_rows(hashes, offsets, shape,
-                                   prefer(values, offsets, hashes) if prefer else None)
+                                   mark(values, offsets) if mark and len(values) >= shape.length else None)
                 doc = rows["doc"] + begin
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[doc]), pa.array(tags[doc]), pa.array(rows["at"].astype(np.int32)),
@@ -205,19 +211,18 @@ def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
     unsure = stored(unsure.select("id", "tag", "context", "classes", "known", "at", "lo", "hi"), "partial-windows")
 
     def bring_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slack, context = shape.slack, shape.context
+        slack, gap, beside = shape.slack, shape.gap, shape.length - shape.gap
         for batch in batches:
             lists = batch.column("anchors")
             bounds, flat = lists.offsets.to_numpy(), lists.values
-            at_all = flat.field("at").to_numpy()
+            at_all, lo_all, hi_all = (flat.field(c).to_numpy().astype(np.int64) for c in ("at", "lo", "hi"))
             for begin, values, offsets in arrays(batch.column("text")):
                 doc, row, left, right = [], [], [], []
                 for d in range(len(offsets) - 1):
-                    b, e = int(offsets[d]), int(offsets[d + 1])
                     for r in range(bounds[begin + d], bounds[begin + d + 1]):
-                        at = b + int(at_all[r])
-                        left.append(padded(values, at - slack, at, b, e)[::-1].tobytes())
-                        right.append(padded(values, at + context, at + context + slack, b, e).tobytes())
+                        at = offsets[d] + at_all[r]
+                        left.append(padded(values[at - hi_all[r]:at][::-1], slack))
+                        right.append(padded(values[at + gap:at - lo_all[r] + shape.length], beside))
                         doc.append(begin + d)
                         row.append(r)
                 if row:
@@ -229,7 +234,7 @@ def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
                         ["id", "tag", "context", "known", "at", "lo", "hi", "left", "right"])
 
     def beside(rows: DataFrame) -> DataFrame:
-        """The rows with the tokens on both sides of their context."""
+        """The rows with the tokens of their windows on both sides of what the name vouches for."""
         lists = rows.groupBy("id", "tag").agg(
             F.collect_list(F.struct("context", "known", "at", "lo", "hi")).alias("anchors"))
         return docs.join(lists, ["id", "tag"]).mapInArrow(
@@ -266,13 +271,13 @@ def repeated_spans(docs: DataFrame, shape: Windows, token_type: str,
                          "end": end.astype(np.int32)})
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = tokens.itemsize
+        size, beside = tokens.itemsize, shape.length - shape.gap
         for batch in batches:
             for row in batch.to_pylist():
                 near, far = row["left"], row["right"]
                 offsets = range(row["lo"], row["hi"] + 1)
                 names = [xxhash.xxh3_128_digest(
-                    b"%d %d " % (row["context"], o) + near[:o * size] + far[:(shape.slack - o) * size])
+                    b"%d %d " % (row["context"], o) + near[:o * size] + far[:(beside - o) * size])
                     for o in offsets]
                 yield pa.RecordBatch.from_pydict({
                     "name": names, "id": [row["id"]] * len(names), "tag": pa.array([row["tag"]] * len(names), pa.int32()),

@@ -4,9 +4,9 @@ Recompression shortens all texts at once: rounds name runs of one symbol, then p
 neighbours, and each name stands for its symbols from then on. A name is a hash of the parts
 it joins, so every task gives equal parts the same name without asking any other. Whether two
 symbols join depends on them alone (a bit of their names puts them on the left or right
-side), hence equal passages get the same symbols except near their ends. The symbol with the
-smallest name in the interior of a passage therefore anchors all its copies; texts that share
-an anchor are then compared exactly.
+side), hence equal passages get the same symbols except near their ends. Each passage is
+represented by the longest symbol of its interior. Spark counts these symbols over the whole
+corpus; passages can only repeat where they share one, and there their words are compared.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from wrenchline.llm.suffix_dedup import covered, keyed
 from wrenchline.llm.token_arrays import U64, SpanHashes, chunks, mix, utf8_arrays, word_bounds
 
 # (kind, longest symbol in words that takes part). A run joins only when it is this long in all.
-ROUNDS = (("runs", 2), ("pairs", 2), ("pairs", 2))
-TOP = U64(1 << 63)
+ROUNDS = (("runs", 2), ("pairs", 1), ("pairs", 2))
 
 
 def margin(rounds: tuple[tuple[str, int], ...] = ROUNDS) -> tuple[int, int]:
@@ -82,21 +81,24 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
     Returns (``id_col``, n_words, n_removed, kept): ``kept`` joins the remaining words by one
     blank. One row per input row; a null text has no words, a null id is the smallest and
     stays null, rows under one id never remove each other's words. ``length`` must exceed the
-    margin of the recompression rounds (20 words).
+    margin of the recompression rounds (16 words).
     """
     side, longest = margin()
-    shape = Windows(length, 2 * side + longest)
+    shape = Windows(length, 2 * side + longest, vouched=False)
 
-    def prefer(words: np.ndarray, offsets: np.ndarray, hashes: SpanHashes) -> np.ndarray:
-        """Rank the context around each symbol by the symbol's name; others come after them."""
-        rank = hashes.sliding(shape.context) | TOP
+    def symbols(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context is named after the symbol in its middle; longer symbols rank first, then smaller names."""
+        names = np.zeros(len(words) - shape.context + 1, np.uint64)
+        ranks = ~names
         name, start = recompress(words, offsets)
-        inside = (start >= side) & (start - side < len(rank))
-        rank[start[inside] - side] = mix(name[inside]) >> U64(1)
-        return rank
+        size = np.diff(start, append=len(words)).astype(np.uint64)
+        inside = (start >= side) & (start - side < len(names))
+        names[start[inside] - side] = name[inside]
+        ranks[start[inside] - side] = U64(longest) - size[inside] << U64(60) | mix(name[inside]) >> U64(4)
+        return names, ranks
 
     source = keyed(docs, id_col, text_col)
-    spans = repeated_spans(source, shape, "uint64", word_arrays, prefer, across_ids=True)
+    spans = repeated_spans(source, shape, "uint64", word_arrays, symbols, across_ids=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
