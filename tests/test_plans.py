@@ -5,7 +5,18 @@ import os
 import pytest
 
 from wrenchline import jobs
-from wrenchline.plans import analytics, approx, identity, invoices, reports, retrieval, validation
+from wrenchline.operators.sizing import ROWS_PER_TASK, deal_out
+from wrenchline.plans import (
+    analytics,
+    approx,
+    identity,
+    invoices,
+    operations,
+    reports,
+    retrieval,
+    validation,
+    versions,
+)
 from wrenchline.sources.tables import read_tables
 
 PLANS = {
@@ -58,3 +69,12 @@ def test_scan_reads_only_needed_columns(db):
 
 def test_job_wrappers_exist_for_every_plan():
     assert all(hasattr(jobs, n) for n in PLANS if n != "approx_distinct")
+
+
+@pytest.mark.parametrize("query", [operations.part_survival])
+def test_visits_are_dealt_to_tasks_of_even_size(db, query):
+    assert "REPARTITION_BY_NUM" in plan_text(query(db))
+
+
+def test_tasks_grow_in_number_with_the_table(spark):
+    assert deal_out(spark.range(9), 20 * ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == 21

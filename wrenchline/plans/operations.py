@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start
-from wrenchline.operators.lines import part_use, service_lines, visit_hours
+from wrenchline.operators.lines import fitted_parts, part_use, service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
 from wrenchline.operators.warranty import warranty_cover
 
@@ -98,12 +98,10 @@ def part_survival(db) -> DataFrame:
     Parts in use age until the last visit on record. The share is the product, over all ages at which
     parts were replaced, of one less the replaced among those that reached the age.
     """
-    fitted = service_lines(db, keep=("license_plate_number", "service_date")).select(
-        "license_plate_number", "part_id", "service_date").dropna().distinct()
     following = F.lead("service_date").over(
         Window.partitionBy("license_plate_number", "part_id").orderBy("service_date"))
     today = db["service_history"].agg(F.max("service_date")).scalar()
-    ages = fitted.withColumn("next", following).select("part_id", F.col("next").isNotNull().alias("over"), F.floor(
+    ages = fitted_parts(db).withColumn("next", following).select("part_id", F.col("next").isNotNull().alias("over"), F.floor(
         F.datediff(F.coalesce("next", today), "service_date") / 30).cast("int").alias("age_months"))
     counts = ages.groupBy("part_id", "age_months").agg(F.count("*").alias("n"), F.count_if("over").alias("replaced"))
     part = Window.partitionBy("part_id")
