@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchline.functions.clock import month_start
-from wrenchline.operators.lines import part_use, service_lines, visit_hours
+from wrenchline.operators.lines import fitted_parts, part_use, service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
 from wrenchline.operators.visits import distinct_visits
 
@@ -248,10 +248,7 @@ def issue_warranties(db) -> DataFrame:
     """
     parts = (db["parts"].where(F.col("warranty").isNotNull()).select(
         F.col("id").alias("part_id"), F.col("warranty").alias("__months")))
-    lines = service_lines(db, keep=("license_plate_number", "service_date")).where(
-        F.col("service_date").isNotNull())
-    return (lines.select("license_plate_number", "part_id", "service_date").distinct()
-            .join(parts, "part_id", "inner")
+    return (fitted_parts(db).join(parts, "part_id", "inner")
             .select("license_plate_number", "part_id", "service_date",
                     F.add_months(F.col("service_date"), F.col("__months"))
                     .alias("expiration_date")))
