@@ -78,3 +78,8 @@ def test_visits_are_dealt_to_tasks_of_even_size(db, query):
 
 def test_tasks_grow_in_number_with_the_table(spark):
     assert deal_out(spark.range(9), 20 * ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == 21
+
+
+def test_references_are_not_sorted(db):
+    text = plan_text(validation.check_foreign_keys(db))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
