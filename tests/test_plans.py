@@ -71,7 +71,7 @@ def test_job_wrappers_exist_for_every_plan():
     assert all(hasattr(jobs, n) for n in PLANS if n != "approx_distinct")
 
 
-@pytest.mark.parametrize("query", [operations.part_survival, analytics.issue_warranties])
+@pytest.mark.parametrize("query", [operations.part_survival, analytics.issue_warranties, operations.mechanic_overbooking])
 def test_visits_are_dealt_to_tasks_of_even_size(db, query):
     assert "REPARTITION_BY_NUM" in plan_text(query(db))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wrenchline.functions.clock import month_start
 from wrenchline.operators.lines import fitted_parts, part_use, service_lines, visit_hours
 from wrenchline.operators.pricing import priced_lines
+from wrenchline.operators.sizing import deal_out
 from wrenchline.operators.warranty import warranty_cover
 
 
@@ -51,6 +52,7 @@ def mechanic_overbooking(db) -> DataFrame:
     day = ["service_center_id", "mechanic_name", "service_date"]
     work = visit_hours(db, keep=(*day, "starting_time")).dropna(subset=[*day, "starting_time"])
     work = work.withColumn("seconds", F.round(F.col("hours") * 3600).cast("long")).where("seconds >= 1")
+    work = deal_out(work, db["service_history"].count(), *day)
     start, end = F.col("starting_time").cast("long"), F.col("starting_time") + F.col("seconds")
     events = work.select(*day, F.explode(F.array(
         F.struct(start.alias("at"), F.lit(1).alias("change")),
