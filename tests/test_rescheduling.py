@@ -4,11 +4,12 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 from helpers import make_db
 from test_operations import DAY, shop
 from wrenchline.plans.notices import reconcile_late_notices
 from wrenchline.plans.operations import mechanic_overbooking
-from wrenchline.plans.rescheduling import reassign_overbooked_visits
+from wrenchline.plans.rescheduling import reassign_days, reassign_overbooked_visits
 
 
 def staff(*names, center="S0001", role="Mechanics"):
@@ -33,6 +34,12 @@ def test_clashing_visits_go_to_the_first_free_mechanic(spark):
     assert result.tables["service_history"].count() == db["service_history"].count()
 
 
+def test_one_call_takes_many_days():
+    day = {"visits": [dict(service_id=i, mechanic_name="Bo", start=0, end=9) for i in ("H2", "H1", None)], "mechanics": ["Cy"]}
+    (moved,) = reassign_days([pa.RecordBatch.from_pylist([day, day])])
+    assert [tuple(r.values()) for r in moved.to_pylist()] == [("H2", "Bo", "Cy"), (None, "Bo", None)] * 2
+
+
 def test_centers_without_staff_and_empty_tables_move_nobody(spark):
     db = shop(spark, [dict(id="H1", starting_time=0), dict(id="H2", starting_time=0)])
     assert moves(reassign_overbooked_visits(db)) == [("H2", "Bo", None)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchline.operators.lines import visit_hours
+from wrenchline.operators.sizing import deal_out
 from wrenchline.plans.changes import ChangeResult
 from wrenchline.session import stored
 from wrenchline.sources.tables import Tables
@@ -31,15 +33,23 @@ class Diary:
         return True
 
 
-def reassign_day(visits: pd.DataFrame) -> pd.DataFrame:
+def reassign_day(visits: list[dict], mechanics: list[str]) -> Iterator[dict]:
     """The visits of one center's day that can't stay with their mechanic, and who takes them over."""
-    visits = visits.sort_values(["start", "service_id"])
-    diaries = {name: Diary() for name in [*visits["mechanic_name"], *visits["mechanics"].iloc[0]]}
-    clashing = [v for v in visits.itertuples() if not diaries[v.mechanic_name].book(v.start, v.end)]
-    staff = sorted(visits["mechanics"].iloc[0])
-    moved = [(v.service_id, v.mechanic_name, next((m for m in staff if diaries[m].book(v.start, v.end)), None))
-             for v in clashing]
-    return pd.DataFrame(moved, columns=["service_id", "old_mechanic", "new_mechanic"])
+    visits = sorted(visits, key=lambda v: (v["start"], v["service_id"] is None, v["service_id"]))
+    diaries = {name: Diary() for name in [*(v["mechanic_name"] for v in visits), *mechanics]}
+    clashing = [v for v in visits if not diaries[v["mechanic_name"]].book(v["start"], v["end"])]
+    staff = sorted(mechanics)
+    for v in clashing:
+        yield {"service_id": v["service_id"], "old_mechanic": v["mechanic_name"],
+               "new_mechanic": next((m for m in staff if diaries[m].book(v["start"], v["end"])), None)}
+
+
+def reassign_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``reassign_day`` for each row (visits, mechanics)."""
+    schema = pa.schema([(c, pa.string()) for c in ("service_id", "old_mechanic", "new_mechanic")])
+    for batch in batches:
+        days = (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+        yield pa.RecordBatch.from_pylist([moved for day in days for moved in reassign_day(**day)], schema)
 
 
 def reassign_overbooked_visits(db: Tables) -> ChangeResult:
@@ -54,8 +64,8 @@ def reassign_overbooked_visits(db: Tables) -> ChangeResult:
             .dropna(subset=[*DAY, "mechanic_name", "starting_time"])
             .withColumn("seconds", F.round(F.col("hours") * 3600).cast("long")).where("seconds >= 1")
             .select("service_id", *DAY, "mechanic_name", F.col("starting_time").cast("long").alias("start"),
-                    (F.col("starting_time") + F.col("seconds")).alias("end"))
-            .repartition(*DAY))
+                    (F.col("starting_time") + F.col("seconds")).alias("end")))
+    work = deal_out(work, db["service_history"].count(), *DAY)
     before = Window.partitionBy(*DAY, "mechanic_name").orderBy("start", "service_id").rowsBetween(
         Window.unboundedPreceding, -1)
     clash = F.coalesce(F.max("end").over(before) > F.col("start"), F.lit(False))
@@ -63,10 +73,11 @@ def reassign_overbooked_visits(db: Tables) -> ChangeResult:
             .where("clash").drop("clash"))
     staff = (db["employees"].where("role = 'Mechanics'").groupBy("service_center_id")
              .agg(F.collect_set("name").alias("mechanics")))
-    days = days.join(staff, "service_center_id", "left").withColumn(
-        "mechanics", F.coalesce("mechanics", F.array().cast("array<string>")))
-    report = stored(days.groupBy(*DAY).applyInPandas(
-        reassign_day, "service_id string, old_mechanic string, new_mechanic string"), "reassigned_visits")
+    days = (days.groupBy(*DAY).agg(F.collect_list(F.struct("service_id", "mechanic_name", "start", "end")).alias("visits"))
+            .join(staff, "service_center_id", "left")
+            .select("visits", F.coalesce("mechanics", F.array().cast("array<string>")).alias("mechanics")))
+    report = stored(days.mapInArrow(reassign_days, "service_id string, old_mechanic string, new_mechanic string"),
+                    "reassigned_visits")
     visits = db["service_history"]
     taken = report.where("new_mechanic is not null").select(F.col("service_id").alias("__id"), "new_mechanic")
     changed = visits.join(taken, F.col("id") == F.col("__id"), "left").select(*[
