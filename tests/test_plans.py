@@ -83,3 +83,8 @@ def test_tasks_grow_in_number_with_the_table(spark):
 def test_references_are_not_sorted(db):
     text = plan_text(validation.check_foreign_keys(db))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_versions_are_shuffled_once(db):
+    text = plan_text(versions.table_changes(db["cars"], db["cars"], "cars"))
+    assert len([line for line in text.splitlines() if "Arguments: hashpartitioning" in line]) == 2

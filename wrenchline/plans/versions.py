@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchline.operators.sizing import deal_out
 from wrenchline.schema import ALL_TABLES
 
 
@@ -15,10 +16,12 @@ def table_changes(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
 
     ``change`` is inserted, deleted or changed; ``row`` holds all new values and is null for deleted
     rows. Null equals null and nothing else. Exact repeated rows count once and their order
-    doesn't matter, so a version has no changes against itself.
+    doesn't matter, so a version has no changes against itself. Rows are shuffled once, by key,
+    to find repeated rows and to compare.
     """
     (key,), columns = ALL_TABLES[table].key, ALL_TABLES[table].columns
-    before, after = (v.select(F.col(key).alias("row_key"), F.struct(*columns).alias(name)).distinct()
+    count = old.count()
+    before, after = (deal_out(v.select(F.col(key).alias("row_key"), F.struct(*columns).alias(name)), count, "row_key").distinct()
                      for v, name in ((old, "was"), (new, "row")))
     both = before.join(after, "row_key", "full").where("not (was <=> row)")
     differing = F.array_compact(F.array(*[F.when(~F.col(f"was.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c))
