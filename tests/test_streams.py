@@ -91,6 +91,12 @@ def test_ingest_visits_resume_matches_batch(spark, small, tmp_path):
     assert rows(clean) == want
 
 
+def test_latest_record_of_a_visit_wins(spark):
+    clean = spark.createDataFrame([("H1", 1, 0), ("H1", 2, 0), ("H1", None, 1), ("H2", None, 0), ("H2", None, 1)],
+                                  "id string, recorded_at int, batch_id long")
+    assert sorted(map(tuple, ingest.latest_recorded(clean).collect())) == [("H1", 2, 0), ("H2", None, 1)]
+
+
 def test_ingest_warranties_independent_of_batches(spark, small, tmp_path):
     db = read_tables(spark, small)
     src = os.path.join(small, "warranty_history.parquet")
