@@ -203,3 +203,10 @@ def test_steps_with_a_null_maker_can_be_deleted_by_key(spark):
     db = make_db(spark, **{**BASE, "service_steps": steps})
     res = changes.delete_with_cascade(db, "service_steps", db["service_steps"].where("maker is null"))
     assert [r.maker for r in res.tables["service_steps"].collect()] == ["Mk"]
+
+
+def test_few_values_are_looked_up_without_a_shuffle(spark):
+    batch = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "id string")
+    marked = changes._mark(batch, "id", spark.createDataFrame([("b",)], "id string"), "hit")
+    assert sorted(tuple(r) for r in marked.fillna("").collect()) == [("", False), ("a", False), ("b", True), ("b", True)]
+    assert "hashpartitioning" not in spark._jvm.PythonSQLUtils.explainString(marked._jdf.queryExecution(), "simple")

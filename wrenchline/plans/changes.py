@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wrenchline.functions import patterns as P
 from wrenchline.operators.sizing import key_text, spread_nulls
 from wrenchline.plans import validation as V
-from wrenchline.schema import EXTRA_RESTRICTS, REFERENCES, TABLES, Reference
+from wrenchline.schema import EXTRA_RESTRICTS, REFERENCES, TABLES
 from wrenchline.session import stored
 from wrenchline.sources.tables import Tables
 
@@ -93,33 +93,46 @@ def _reference_rules(batch: DataFrame, db: Tables, table: str) -> tuple[DataFram
     return batch, rules
 
 
+VISIT_PARENTS = [("mechanic_name", "employees", "name"), ("license_plate_number", "cars", "license_plate_number"),
+                 ("customer_id", "customers", "id"), ("service_center_id", "service_centers", "id"),
+                 ("service_type", "service_types", "derived_type")]
+
+
+def _mark(batch: DataFrame, column: str, found: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: ``column`` holds one of the distinct values ``found``, which are few as a rule.
+
+    They are stored first. So Spark knows their size and, if they are few, need not shuffle the batch.
+    """
+    few = stored(found.select(F.col(column).alias("__value")), "marked_values")
+    key = spread_nulls(F.col(column), *[F.col(c) for c in batch.columns])
+    return (batch.join(few, key == F.col("__value"), "left")
+            .withColumn(flag, F.col("__value").isNotNull()).drop("__value"))
+
+
 def schedule_services(db: Tables, visits: DataFrame, mode: str = REJECT) -> ChangeResult:
     """Append new visits after id, mechanic, required-field, key and reference checks.
 
     Report: one row per batch row (id, rule, accepted). Cars, stock and
     warranties are not touched.
     """
-    b = visits.select(*TABLES["service_history"].columns)
-    b = _batch_key_flags(b, db["service_history"], ["id"])
-    b = _flag(b, ["mechanic_name"], db["employees"], ["name"], "__on_staff")
-    refs = [Reference("service_history", ("license_plate_number",), "cars",
-                      ("license_plate_number",)),
-            Reference("service_history", ("customer_id",), "customers", ("id",)),
-            Reference("service_history", ("service_center_id",), "service_centers", ("id",)),
-            Reference("service_history", ("service_type",), "service_types", ("derived_type",))]
-    ref_rules = []
-    for i, ref in enumerate(refs):
-        b = _flag(b, list(ref.columns), db[ref.parent], list(ref.parent_columns), f"__ref{i}")
-        ref_rules.append((f"missing_{ref.parent}",
-                          F.col(ref.columns[0]).isNotNull() & ~F.col(f"__ref{i}")))
+    visits = visits.select(*TABLES["service_history"].columns)
+    ids = visits.select("id", F.lit(1).alias("offered"), F.lit(0).alias("stored")).unionByName(
+        db["service_history"].select("id", F.lit(0).alias("offered"), F.lit(1).alias("stored")))
+    taken = (ids.dropna(subset="id").groupBy("id").agg(F.sum("offered").alias("offered"), F.max("stored").alias("stored"))
+             .where("offered > 1 or offered = 1 and stored = 1"))
+    b = _mark(visits, "id", taken, "__taken")
+    for column, table, key in VISIT_PARENTS:
+        known = db[table].select(F.col(key).alias(column))
+        unknown = visits.select(column).dropna().distinct().join(known, column, "left_anti")
+        b = _mark(b, column, unknown, f"__no_{table}")
     rule = _first_rule([
         ("id_format", ~F.col("id").rlike(P.VISIT)),
-        ("unknown_mechanic", ~F.col("__on_staff")),
+        ("unknown_mechanic", F.col("mechanic_name").isNull() | F.col("__no_employees")),
         ("required_missing", F.col("service_date").isNull() & F.col("starting_time").isNull()
          & F.col("mechanic_name").isNull()),
         ("null_key", F.col("id").isNull()),
-        ("duplicate_key", F.col("__in_table") | F.col("__twice")),
-        *ref_rules,
+        ("duplicate_key", F.col("__taken")),
+        *[(f"missing_{table}", F.col(f"__no_{table}")) for _, table, _ in VISIT_PARENTS[1:]],
     ])
     return _append(db, "service_history", b.withColumn("rule", rule), mode)
 
