@@ -51,3 +51,18 @@ def test_every_line_is_loaded_or_kept_aside(spark, tmp_path):
     aside = spark.read.option("mergeSchema", "true").parquet(f"{tmp_path}/rejected/*.parquet")
     assert {(r.id, r.failed_column) for r in aside.select("id", "failed_column").collect()} == {
         ("P0002", "price"), ("H3", "service_date"), ("H4", "starting_time")}
+
+
+def test_each_line_is_read_once_for_rows_and_rejects(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def price(text):
+        reads.add(1)
+        return text
+
+    parts = spark.createDataFrame([("P0001", "Oil", "Mk", "12", "3"), ("P0002", "Lamp", "Mk", "twelve", "3")],
+                                  "id string, name string, maker string, price string, warranty string")
+    report = load_tables({"parts": parts.withColumn("price", price("price"))}, str(tmp_path))
+    assert [tuple(r) for r in report.collect()] == [("parts", 2, 1, 1)]
+    assert reads.value == 2

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, IntegerType, StringType, TimestampNTZType
 
 from wrenchline.schema import ALL_TABLES
+from wrenchline.session import stored
 from wrenchline.sources.tables import table_path
 from wrenchline.sources.text_visits import parse_date_text, parse_time_text
 
@@ -37,30 +38,31 @@ def _read(text: Column, name: str, dtype) -> Column:
     return text
 
 
+def parse_lines(raw: DataFrame, table: str) -> DataFrame:
+    """Every line as ``loaded``, its typed row, or as ``rejected``, its text and ``failed_column``; the other is null."""
+    fields = ALL_TABLES[table].schema.fields
+    kinds = {f.name: f.dataType for f in fields if not isinstance(f.dataType, StringType)}
+    # Each value is a column of its own first, so that it is parsed once and not at every use.
+    parsed = raw.select("*", *[_read(F.col(c), c, kind).cast(kind).alias(f"__{c}") for c, kind in kinds.items()])
+    failed = F.coalesce(F.lit(None).cast("string"), *[
+        F.when(F.col(f"__{c}").isNull() & (F.trim(F.col(c)) != ""), F.lit(c)) for c in kinds])
+    row = F.struct(*[F.col(f"__{f.name}" if f.name in kinds else f.name).alias(f.name) for f in fields])
+    text = F.struct(*raw.columns, "failed_column")
+    return parsed.withColumn("failed_column", failed).select(
+        F.when(F.col("failed_column").isNull(), row).alias("loaded"),
+        F.when(F.col("failed_column").isNotNull(), text).alias("rejected"))
+
+
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return tuple(parsed.where(F.col(c).isNotNull()).select(f"{c}.*") for c in ("loaded", "rejected"))
+
+
 def load_table(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): typed rows of ``table`` and the raw rows that could not be read.
 
     ``raw`` holds the table's columns as text. Rejects carry ``failed_column``.
     """
-    spec = ALL_TABLES[table]
-    typed, failed = [], None
-    for f in spec.schema.fields:
-        raw_col = F.col(f.name)
-        if isinstance(f.dataType, StringType):
-            typed.append(raw_col.alias(f.name))
-            continue
-        value = _read(raw_col, f.name, f.dataType)
-        blank = raw_col.isNull() | (F.trim(raw_col) == "")
-        typed.append(F.when(~blank, value).cast(f.dataType).alias(f.name))
-        bad = ~blank & value.isNull()
-        failed = (F.when(bad, F.lit(f.name)) if failed is None
-                  else failed.when(bad, F.lit(f.name)))
-    failed = failed if failed is not None else F.lit(None).cast("string")
-    marked = raw.withColumn("__failed", failed)
-    rows = marked.where(F.col("__failed").isNull()).select(*typed)
-    rejects = marked.where(F.col("__failed").isNotNull()).withColumnRenamed(
-        "__failed", "failed_column")
-    return rows, rejects
+    return _split(parse_lines(raw, table))
 
 
 def load_tables(exported: Mapping[str, DataFrame], target: str, at_once: int = 4) -> DataFrame:
@@ -68,13 +70,15 @@ def load_tables(exported: Mapping[str, DataFrame], target: str, at_once: int = 4
 
     Tables are written with their declared types, rejected rows as text under ``rejected/`` with
     the column that could not be read. Counts are those of the written files; the load fails if a
-    line is in neither. Small tables leave most of a cluster idle, so ``at_once`` are loaded side by side.
+    line is in neither. Lines are parsed once and stored, since rows and rejects both need the result.
+    Small tables leave most of a cluster idle, so ``at_once`` are loaded side by side.
     """
     spark = next(iter(exported.values())).sparkSession
 
     def load(name: str) -> tuple[str, int, int, int]:
         written = []
-        for rows, folder in zip(load_table(exported[name], name), (target, f"{target}/rejected")):
+        parsed = stored(parse_lines(exported[name], name), "parsed_lines")
+        for rows, folder in zip(_split(parsed), (target, f"{target}/rejected")):
             path = table_path(folder, name)
             rows.write.parquet(path)
             written.append(spark.read.schema(rows.schema).parquet(path).count())

@@ -48,15 +48,15 @@ def parse_text_visits(lines: DataFrame) -> DataFrame:
     ``starting_time`` (other columns are kept as text). Adds ``rejected`` and
     ``failed_field`` (the first unreadable field, null when accepted).
     """
-    date_ok = _blank(F.col("service_date")) | parse_date_text(F.col("service_date")).isNotNull()
-    time_ok = _blank(F.col("starting_time")) | parse_time_text(F.col("starting_time")).isNotNull()
+    # Columns of their own, so that a field is parsed once and not at every use.
+    parsed = lines.select("*", parse_date_text(F.col("service_date")).alias("__date"),
+                          parse_time_text(F.col("starting_time")).alias("__time"))
+    date_ok = _blank(F.col("service_date")) | F.col("__date").isNotNull()
+    time_ok = _blank(F.col("starting_time")) | F.col("__time").isNotNull()
     failed = F.when(~date_ok, F.lit("service_date")).when(~time_ok, F.lit("starting_time"))
     others = [c for c in lines.columns if c not in ("line_no", "id", "service_date",
                                                      "starting_time")]
-    return lines.select(
+    return parsed.select(
         F.col("line_no").cast("long").alias("line_no"), "id",
-        F.when(~_blank(F.col("service_date")), parse_date_text(F.col("service_date")))
-        .alias("service_date"),
-        F.when(~_blank(F.col("starting_time")), parse_time_text(F.col("starting_time")))
-        .alias("starting_time"),
+        F.col("__date").alias("service_date"), F.col("__time").alias("starting_time"),
         failed.isNotNull().alias("rejected"), failed.alias("failed_field"), *others)
