@@ -3,7 +3,9 @@
 import datetime as dt
 
 from helpers import make_db
+from test_plans import plan_text
 
+from wrenchline.operators import sizing
 from wrenchline.plans import analytics, changes, reports, retrieval, validation
 
 
@@ -102,6 +104,24 @@ def test_business_rules_name_the_first_broken_one(spark):
     assert found.where("rule = 'password_format'").count() == 2 and found.count() == found.distinct().count()
 
 
+def test_large_tables_are_checked_in_even_shares(spark, monkeypatch):
+    # All rows are made up for the test, repeated, null and unknown values included.
+    db = make_db(
+        spark, service_centers=[{"id": "S0001"}],
+        customers=[{"id": f"{i:04}", "email_address": f"c{i % 9}@b.example" if i % 5 else None, "service_center_id": f"S000{i % 2}"}
+                   for i in range(12)] + [{"id": "0003"}],
+        cars=[{"license_plate_number": f"AAA-{i % 10:04}", "customer_id": f"{i:04}" if i % 4 else None} for i in range(15)],
+        customer_passwords=[(f"{i:04}", "made-up!pass") for i in range(8, 16)] + [(None, "made-up!pass")])
+
+    checks = (validation.check_primary_keys, validation.check_unique_emails, validation.check_foreign_keys,
+              validation.validate_credentials)
+    whole = [sorted(map(str, check(db).collect())) for check in checks]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4)
+    for check, rows in zip(checks, whole):
+        shared = check(db)
+        assert "REPARTITION_BY_NUM" in plan_text(shared) and sorted(map(str, shared.collect())) == rows != []
+
+
 def test_orders_are_placed_or_refused_as_a_batch(spark):
     order = {"part": "Belt", "maker": "Mk", "quantity": 1, "destination_id": "S0001", "source_id": "D0001"}
     db = make_db(spark, parts=[{"id": "P0001", "name": "Belt", "maker": "Mk"}], service_centers=[{"id": "S0001"}],
